@@ -78,6 +78,6 @@ def usable_amount(c: str | Column) -> Column:
 
 
 def word_tokens(c: str | Column) -> Column:
-    """Lower-cased maximal runs of Unicode letters or digits, as an array."""
-    lowered = F.lower(_col(c))
-    return F.filter(F.split(lowered, r"[^\p{L}\p{Nd}]+"), lambda t: t != "")
+    """Maximal runs of Unicode letters or digits, each lower-cased, as an array."""
+    runs = F.filter(F.split(_col(c), r"[^\p{L}\p{Nd}]+"), lambda t: t != "")
+    return F.transform(runs, lambda t: F.lower(t))

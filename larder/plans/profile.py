@@ -95,7 +95,8 @@ def sort_amount_desc(spark: SparkSession, base: str, release: dt.date | str | No
     d = resolve_release(fn, release)
     rows = plausible_matches(fn, nutrient, d, columns=("id", "fdc_id", "amount")).select(
         "id", "fdc_id", "name", "amount", "unit_name")
-    numbered = with_position(rows, [F.col("amount").desc_nulls_last(), F.col("id").asc(), F.col("fdc_id").asc()])
+    numbered = with_position(rows, [F.col("amount").desc_nulls_last(), F.col("id").asc(), F.col("fdc_id").asc(),
+                                    F.col("name").asc_nulls_last(), F.col("unit_name").asc_nulls_last()])
     (numbered.repartitionByRange("position").sortWithinPartitions("position")
         .write.mode("overwrite").parquet(output_dir or work_dir(spark, "sort_amount_desc")))
     return numbered

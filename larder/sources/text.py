@@ -30,7 +30,9 @@ def _char(c: Column, width: int = CHAR_WIDTH) -> Column:
 
 
 def _int(c: Column) -> Column:
-    return F.regexp_replace(c, r"^\s+|\s+$", "").try_cast("int")
+    """Trimmed text as an integer; NULL unless it is an optional sign and digits that fit 32 bits."""
+    t = F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.when(t.rlike(r"^[+-]?\d+$"), t.try_cast("int"))
 
 
 def brewery_typed(lines: DataFrame, text: str = "text") -> DataFrame:
@@ -63,7 +65,8 @@ def create_external_text_table(spark: SparkSession, database: str, table: str, l
     for i, (name, kind) in enumerate(BREWERY_COLUMNS):
         raw = f"get(split(value, ',', -1), {i})"
         if kind == "INT":
-            fields.append(f"try_cast(regexp_replace({raw}, '^\\\\s+|\\\\s+$', '') AS INT) AS {name}")
+            trimmed = f"regexp_replace({raw}, '^\\\\s+|\\\\s+$', '')"
+            fields.append(f"CASE WHEN {trimmed} RLIKE '^[+-]?\\\\d+$' THEN try_cast({trimmed} AS INT) END AS {name}")
         else:
             fields.append(f"rpad(substring({raw}, 1, {CHAR_WIDTH}), {CHAR_WIDTH}, ' ') AS {name}")
     spark.sql(f"CREATE VIEW IF NOT EXISTS {database}.{table} AS SELECT {', '.join(fields)} "
