@@ -12,8 +12,11 @@ from larder import schemas
 
 # CSV dialect of the report: quotes inside quoted fields are doubled and
 # blanks around values are kept, so names such as ' Lycopene' or
-# 'Nuts, "raw"' survive a round trip.
+# 'Nuts, "raw"' survive a round trip.  Empty text is written as an empty
+# field (which also leaves the index column's header empty) and reads back
+# as NULL.
 REPORT_CSV_OPTIONS = {
+    "emptyValue": "",
     "header": "true",
     "quote": '"',
     "escape": '"',
