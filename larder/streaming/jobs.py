@@ -230,12 +230,16 @@ def incremental_profile_stream(spark: SparkSession, source: str, static_base: st
 
 def nutrient_profile_incremental(spark: SparkSession, base: str, release: dt.date | str | None = None,
                                  sink: str | None = None, checkpoint: str | None = None,
-                                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """The nutrient profile of a release (default latest), maintained from the measurement stream."""
+                                 max_files_per_trigger: int | None = None, source: str | None = None) -> DataFrame:
+    """The nutrient profile of a release (default latest), maintained from the measurement stream.
+
+    ``base`` holds the static tables; measurements stream from ``source``
+    (default ``base``).
+    """
     root = work_dir(spark, "nutrient_profile_incremental")
     sink = sink or f"{root}/sink"
     d = resolve_release(read_table(spark, base, "food_nutrient"), release)
-    incremental_profile_stream(spark, base, base, d, sink, checkpoint or f"{root}/checkpoint",
+    incremental_profile_stream(spark, source or base, base, d, sink, checkpoint or f"{root}/checkpoint",
                                max_files_per_trigger)
     summary = latest_versions(spark, sink, ["name", "branded_food_category"]).select(
         "name", "branded_food_category", "sample_size",
