@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,12 +33,27 @@ REPORT_READ_SCHEMA = T.StructType([
 ])
 
 
-@F.pandas_udf(T.StringType())
-def plain_decimal(values: pd.Series) -> pd.Series:
-    """Shortest plain-decimal text that reads back as the same double (no exponent)."""
-    out = [None if v is None or pd.isna(v) else np.format_float_positional(v, unique=True, trim="0")
-           for v in values]
-    return pd.Series(out, dtype=object)
+def plain_decimal(x: Column) -> Column:
+    """Shortest round-trip text of a double, written without an exponent.
+
+    Spark prints doubles as Java does, switching to scientific notation
+    below 1e-3 and from 1e7 up (``1.0E7``).  The mantissa digits and the
+    exponent are taken apart and the decimal point is moved, all with
+    built-in string functions, so the result still reads back as the same
+    double.  NaN and infinities are left as Spark prints them.
+    """
+    s = x.cast("string")
+    sci = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
+    sign = F.regexp_extract(s, sci, 1)
+    digits = F.concat(F.regexp_extract(s, sci, 2), F.regexp_replace(F.regexp_extract(s, sci, 3), "0+$", ""))
+    exp = F.regexp_extract(s, sci, 4).try_cast("int")
+    n = F.length(digits)
+    whole = exp + 1
+    large = (F.when(n <= whole, F.concat(digits, F.repeat(F.lit("0"), whole - n), F.lit(".0")))
+             .otherwise(F.concat(F.substr(digits, F.lit(1), whole), F.lit("."), F.substr(digits, whole + 1))))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+    plain = F.concat(sign, F.when(exp >= 0, large).otherwise(small))
+    return F.when(s.rlike(sci), plain).otherwise(s)
 
 
 def write_report(positioned: DataFrame, path: str) -> None:
