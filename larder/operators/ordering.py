@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.session import broadcast_bounded, checkpoint
+from larder.session import checkpoint, small_table
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
@@ -28,8 +28,8 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
         "_pid", "_first",
         (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
     )
-    offsets = broadcast_bounded(offsets)
-    out = tagged.join(offsets, "_pid").withColumn(
+    # One row per partition of the sorted result: bounded by the partition count.
+    out = tagged.join(F.broadcast(offsets), "_pid").withColumn(
         name, (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_mid") - F.col("_first")).cast("long")
     )
     cols = [name] + [c for c in df.columns]
@@ -57,7 +57,7 @@ def top_k_with_ties(df: DataFrame, group: list[str], value: str, k: int, salt_bu
         .groupBy(*group)
         .agg(F.max(F.when(F.col("_grn") == k, F.col(value))).alias("_cut"))
     )
-    kept = df.join(broadcast_bounded(cut), group).where(F.col("_cut").isNull() | (F.col(value) >= F.col("_cut")))
+    kept = df.join(small_table(cut), group).where(F.col("_cut").isNull() | (F.col(value) >= F.col("_cut")))
     per_value = kept.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
     ranks = per_value.select(
         *group, value,
@@ -65,4 +65,4 @@ def top_k_with_ties(df: DataFrame, group: list[str], value: str, k: int, salt_bu
             Window.partitionBy(*group).orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
         ), F.lit(0))).cast("int").alias("rank"),
     )
-    return kept.drop("_cut").join(broadcast_bounded(ranks), [*group, value])
+    return kept.drop("_cut").join(small_table(ranks), [*group, value])

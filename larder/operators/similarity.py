@@ -2,19 +2,50 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from larder.session import checkpoint
 
 
-def _seeded_hash(seed: int):
-    """The seed-th hash function of the MinHash family, as a one-argument lambda."""
-    return lambda t: F.xxhash64(t, F.lit(seed))
+# Universal hashing modulo a Mersenne prime gives the MinHash permutations.
+_PRIME = (1 << 31) - 1
+
+
+def band_keys_udf(bands: int, rows_per_band: int, seed: int = 1):
+    """A pandas UDF mapping token hashes (array<bigint>) to ``bands`` MinHash band keys.
+
+    The ``bands * rows_per_band`` hash functions are h(x) = (a x + b) mod p
+    with fixed a, b drawn from ``seed``, so every executor uses the same
+    family.  Each band's minimum values are folded into one 64-bit key.
+    The work per set is a small vectorised numpy computation over an Arrow
+    batch of sets.
+    """
+    n = bands * rows_per_band
+    rng = np.random.default_rng(seed)
+    a = rng.integers(1, _PRIME, n, dtype=np.uint64)[:, None]
+    b = rng.integers(0, _PRIME, n, dtype=np.uint64)[:, None]
+    weights = rng.integers(1, (1 << 61) - 1, rows_per_band, dtype=np.uint64)
+
+    @F.pandas_udf(T.ArrayType(T.LongType()))
+    def band_keys(hashes: pd.Series) -> pd.Series:
+        out = []
+        with np.errstate(over="ignore"):
+            for h in hashes:
+                x = (np.asarray(h, dtype=np.int64).view(np.uint64) % _PRIME)[None, :]
+                signature = ((a * x + b) % _PRIME).min(axis=1)
+                keys = (signature.reshape(bands, rows_per_band) * weights).sum(axis=1)
+                out.append(keys.view(np.int64))
+        return pd.Series(out)
+
+    return band_keys
 
 
 def minhash_near_pairs(sets: DataFrame, key: str, tokens: str, threshold: float,
-                       bands: int = 20, rows_per_band: int = 5) -> DataFrame:
+                       bands: int = 30, rows_per_band: int = 8) -> DataFrame:
     """Pairs ``key_a < key_b`` whose token sets have Jaccard similarity >= ``threshold``.
 
     ``sets`` holds one non-empty, distinct token array per key.  Keys with the
@@ -22,25 +53,21 @@ def minhash_near_pairs(sets: DataFrame, key: str, tokens: str, threshold: float,
     Jaccard 1).  Classes are hashed with MinHash into ``bands`` bands of
     ``rows_per_band`` values; classes that share a band bucket become
     candidates, and every candidate's Jaccard is computed exactly from the
-    sets, so no pair under the threshold is returned.  With 20 bands of 5, a
-    pair at Jaccard 0.9 is missed with probability below 1e-7.
+    sets, so no pair under the threshold is returned.  With 30 bands of 8, a
+    pair at Jaccard 0.9 is missed with probability below 1e-7, while a pair
+    at 0.5 becomes a candidate with probability about 0.11.
+    The keyed sets and the classes are materialised once in the shared
+    checkpoint folder, since several branches read them.
     Output: ``key_a``, ``key_b``, ``jaccard``.
     """
-    n_hashes = bands * rows_per_band
-    canon = sets.select(key, F.array_sort(tokens).alias("_set"))
-    classes = canon.groupBy("_set").agg(F.min(key).alias("_cls"))
-    members = canon.join(classes, "_set").select(key, "_cls")
-
-    sig = classes.select(
-        "_cls", "_set",
-        F.array(*[
-            F.array_min(F.transform("_set", _seeded_hash(i))) for i in range(n_hashes)
-        ]).alias("_sig"))
-    banded = sig.select(
-        "_cls",
-        F.posexplode(F.array(*[
-            F.xxhash64(F.slice("_sig", b * rows_per_band + 1, rows_per_band)) for b in range(bands)
-        ])).alias("_band", "_bucket"))
+    canon = checkpoint(sets.select(key, F.array_sort(tokens).alias("_set")).withColumn("_h", F.xxhash64("_set")))
+    classes = canon.groupBy("_h", "_set").agg(F.min(key).alias("_cls"))
+    band_keys = band_keys_udf(bands, rows_per_band)
+    classes = checkpoint(classes.withColumn(
+        "_bands", band_keys(F.transform("_set", lambda t: F.xxhash64(t)))))
+    members = canon.join(classes.select("_h", "_set", "_cls"), ["_h", "_set"]).select(key, "_cls")
+
+    banded = classes.select("_cls", F.posexplode("_bands").alias("_band", "_bucket"))
     left = banded.select(F.col("_cls").alias("_ca"), "_band", "_bucket")
     right = banded.select(F.col("_cls").alias("_cb"), "_band", "_bucket")
     candidates = left.join(right, ["_band", "_bucket"]).where(F.col("_ca") < F.col("_cb")) \

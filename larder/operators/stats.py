@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.session import broadcast_bounded, checkpoint
+from larder.session import checkpoint
 
 
 def distinct_measurements(fn: DataFrame) -> DataFrame:
@@ -35,7 +35,8 @@ def exact_median(values: DataFrame, group: list[str], value: str) -> DataFrame:
         .withColumn("_mid", F.monotonically_increasing_id())
     )
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
-    offsets = broadcast_bounded(sizes.select(
+    # One row per partition of the sorted rows: bounded by the partition count.
+    offsets = F.broadcast(sizes.select(
         "_pid", "_first",
         F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_before")))

@@ -13,7 +13,7 @@ from larder.operators.matching import keyed
 from larder.operators.ordering import with_position
 from larder.operators.profile import nutrient_profile_frame
 from larder.plans.profile import report_order
-from larder.session import broadcast_bounded, work_dir
+from larder.session import work_dir
 from larder.sinks.landing import land_tables
 from larder.sinks.report import write_report
 from larder.sources.tables import read_table, release_rows
@@ -30,10 +30,16 @@ def _least_nulls_last(cols: list[str]) -> Column:
 
 
 def release_index(df: DataFrame) -> DataFrame:
-    """Distinct releases of a table numbered 0, 1, ... in date order (a small table)."""
-    releases = df.select("release_date").distinct()
-    return broadcast_bounded(releases.select(
-        "release_date", (F.row_number().over(Window.orderBy("release_date")) - 1).alias("_idx")))
+    """Distinct releases of a table numbered 0, 1, ... in date order.
+
+    The release dates are collected once (a release is a dated snapshot, so
+    there are few of them) and turned into a literal table, which is
+    broadcast: its size is the number of dates just counted.
+    """
+    spark = df.sparkSession
+    dates = sorted(r[0] for r in df.select("release_date").distinct().collect() if r[0] is not None)
+    rows = [(d, i) for i, d in enumerate(dates)]
+    return F.broadcast(spark.createDataFrame(rows, "release_date DATE, _idx INT"))
 
 
 def _food_versions(spark: SparkSession, base: str) -> DataFrame:
@@ -79,7 +85,7 @@ def latest_food_snapshot(spark: SparkSession, base: str, snapshot_dir: str | Non
     """
     out = snapshot_dir or work_dir(spark, "latest_food_snapshot")
     food = read_table(spark, base, "food")
-    releases = [r[0] for r in food.select("release_date").distinct().orderBy("release_date").collect()]
+    releases = sorted(r[0] for r in food.select("release_date").distinct().collect() if r[0] is not None)
     current = None
     for i, d in enumerate(releases):
         merged = upsert_snapshot(current, snapshot_rows(release_rows(food, d)))
@@ -123,7 +129,7 @@ def _with_previous(current: DataFrame, key: list[str], idx: DataFrame, how: str
     cur = current.join(idx, "release_date").select(*key, "_idx", F.col("_state").alias("_new"))
     prev = current.join(idx, "release_date").select(*key, (F.col("_idx") + 1).alias("_idx"),
                                                     F.col("_state").alias("_old"))
-    max_idx = idx.agg(F.max("_idx")).first()[0]
+    max_idx = idx.count() - 1
     paired = cur.join(prev, [*key, "_idx"], how).where((F.col("_idx") >= 1) & (F.col("_idx") <= max_idx))
     return paired.join(idx, "_idx").drop("_idx")
 

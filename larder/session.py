@@ -56,20 +56,18 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/larder-work/{name}/{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable: it writes under the shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/larder-checkpoints")
-
-
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+    """Materialise ``df`` as a Parquet table in the shared folder and read it back.
 
     Used where a result is read twice and both reads must see the same rows
-    (for example to number rows after a sort), and to keep iterative plans short.
+    (for example to number rows after a sort), and to keep iterative plans
+    short.  The table lives on shared storage, so losing an executor never
+    loses it, and it is columnar, so later reads prune columns.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/larder-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def broadcast_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -81,3 +79,13 @@ def broadcast_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def small_table(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Materialise a derived table that is expected to be small, then broadcast it if it is.
+
+    Writing it once means the size check and the join read the stored rows
+    instead of recomputing the plan that produced them.
+    """
+    return broadcast_bounded(checkpoint(df), max_rows)
+
