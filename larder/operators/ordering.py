@@ -36,8 +36,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     return out.select(*cols)
 
 
-def top_k_with_ties(df: DataFrame, group: list[str], value: str, k: int, salt_buckets: int = 64,
-                    salt_col: str | None = None) -> DataFrame:
+def top_k_with_ties(df: DataFrame, group: list[str], value: str, k: int, salt_buckets: int = 64) -> DataFrame:
     """Rows whose rank within their group is at most ``k``; ties at the cut are kept.
 
     rank = 1 + number of rows of the group with a strictly greater ``value``.
@@ -47,8 +46,8 @@ def top_k_with_ties(df: DataFrame, group: list[str], value: str, k: int, salt_bu
     distinct values at or above the cut (at most k per group), and joined back.
     No step puts all rows of one group into one task.
     """
-    salt_source = F.col(salt_col) if salt_col else F.col(value)
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(salt_source), F.lit(salt_buckets)))
+    # Salt by row id, so a hot group (even one whose rows share a value) spreads evenly.
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(salt_buckets)))
     local = salted.withColumn(
         "_rn", F.row_number().over(Window.partitionBy(*group, "_salt").orderBy(F.col(value).desc()))
     ).where(F.col("_rn") <= k)

@@ -28,9 +28,11 @@ def exact_median(values: DataFrame, group: list[str], value: str) -> DataFrame:
     interpolated.  Output: ``group`` columns and ``median`` (groups with at
     least one value only).
     """
-    order = [F.col(g).asc_nulls_first() for g in group] + [F.col(value).asc()]
+    # The row id breaks ties, so even a group of identical values spreads over
+    # several sorted partitions instead of one.
+    order = [F.col(g).asc_nulls_first() for g in group] + [F.col(value).asc(), F.col("_tie").asc()]
     tagged = checkpoint(
-        values.select(*group, value).orderBy(*order)
+        values.select(*group, value).withColumn("_tie", F.monotonically_increasing_id()).orderBy(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )

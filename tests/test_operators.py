@@ -27,7 +27,7 @@ def _rows_with_hot_group(seed=7, n=3000):
 def test_top_k_with_ties_matches_brute_force(spark):
     rows = [r for r in _rows_with_hot_group() if r[2] is not None]
     df = spark.createDataFrame(rows, "g INT, item INT, v DOUBLE").distinct()
-    got = sorted(tuple(r) for r in top_k_with_ties(df, ["g"], "v", 5, salt_buckets=8, salt_col="item")
+    got = sorted(tuple(r) for r in top_k_with_ties(df, ["g"], "v", 5, salt_buckets=8)
                  .select("g", "item", "v", "rank").collect())
     expected = []
     distinct_rows = set(rows)
