@@ -18,8 +18,10 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     the numbering pass read the same rows.  The offsets table has one row per
     partition.
     """
+    # A row id as the last sort key lets even a mass of identical rows split
+    # over several range partitions.
     tagged = checkpoint(
-        df.orderBy(*order)
+        df.withColumn("_tie", F.monotonically_increasing_id()).orderBy(*order, F.col("_tie"))
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )

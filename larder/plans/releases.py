@@ -135,15 +135,34 @@ def _with_previous(current: DataFrame, key: list[str], idx: DataFrame, how: str
 
 
 def release_diff_foods(spark: SparkSession, base: str) -> DataFrame:
-    """Foods added, removed or changed in each release since the one before it."""
+    """Foods added, removed or changed in each release since the one before it.
+
+    A food's state in a release is its set of distinct attribute tuples.  The
+    sets are compared without gathering them: tuples of release r and of its
+    predecessor are matched by a null-safe full join on (key, release,
+    tuple), and per key and release an unmatched tuple on either side means
+    the sets differ.
+    """
     food = keyed(read_table(spark, base, "food"))
-    states = food.groupBy("fdc_id", "release_date").agg(
-        F.array_sort(F.collect_set(F.struct(*FOOD_ATTRIBUTES))).alias("_state"))
     idx = release_index(food)
-    paired = _with_previous(states, ["fdc_id"], idx, "full")
-    change = (F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed")
-              .when(~F.col("_new").eqNullSafe(F.col("_old")), "changed"))
-    return paired.select("release_date", "fdc_id", change.alias("change")).where(F.col("change").isNotNull())
+    max_idx = idx.count() - 1
+    tuples = food.select("fdc_id", "release_date", *FOOD_ATTRIBUTES).distinct().join(idx, "release_date")
+    cur = tuples.select("fdc_id", "_idx", *FOOD_ATTRIBUTES, F.lit(True).alias("_in_new"))
+    prev = tuples.select(F.col("fdc_id").alias("_pf"), (F.col("_idx") + 1).alias("_pi"),
+                         *[F.col(c).alias(f"_p_{c}") for c in FOOD_ATTRIBUTES], F.lit(True).alias("_in_old"))
+    cond = (cur["fdc_id"] == prev["_pf"]) & (cur["_idx"] == prev["_pi"])
+    for c in FOOD_ATTRIBUTES:
+        cond = cond & cur[c].eqNullSafe(prev[f"_p_{c}"])
+    paired = cur.join(prev, cond, "full").select(
+        F.coalesce("fdc_id", "_pf").alias("fdc_id"), F.coalesce("_idx", "_pi").alias("_idx"), "_in_new", "_in_old")
+    per_key = paired.where((F.col("_idx") >= 1) & (F.col("_idx") <= max_idx)).groupBy("fdc_id", "_idx").agg(
+        F.max(F.col("_in_new").isNotNull()).alias("_any_new"),
+        F.max(F.col("_in_old").isNotNull()).alias("_any_old"),
+        F.max(F.col("_in_new").isNull() | F.col("_in_old").isNull()).alias("_unmatched"))
+    change = (F.when(~F.col("_any_old"), "added").when(~F.col("_any_new"), "removed")
+              .when(F.col("_unmatched"), "changed"))
+    return per_key.join(idx, "_idx").select("release_date", "fdc_id", change.alias("change")) \
+        .where(F.col("change").isNotNull())
 
 
 def category_drift(spark: SparkSession, base: str) -> DataFrame:

@@ -164,11 +164,12 @@ LATENESS = "4 days"
 
 def hourly_fetch_counts_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
                                max_files_per_trigger: int | None = None) -> None:
-    """Fetches per UTC hour and status, counting rows that arrive up to four days late.
+    """Fetches per UTC hour, status and food id, counting rows that arrive up to four days late.
 
-    The windowed aggregate keeps its state in the checkpoint and emits
-    updated windows each batch; the watermark lets Spark drop a window's state
-    once no row can still arrive for it.
+    The state is keyed by (hour, status, id), so a busy hour spreads over
+    many state partitions instead of holding one set of ids; the per-hour
+    distinct count is taken when the sink is read.  The watermark lets
+    Spark drop an hour's state once no row can still arrive for it.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -176,15 +177,21 @@ def hourly_fetch_counts_stream(spark: SparkSession, source: str, sink: str, chec
 
     counts = (stream_table(spark, source, "api_payload", max_files_per_trigger)
               .withWatermark("fetched_at", LATENESS)
-              .groupBy(F.window("fetched_at", "1 hour").alias("w"), "status")
-              .agg(F.count(F.lit(1)).alias("requests"), F.collect_set("fdc_id").alias("_ids"))
-              .select(F.col("w.start").alias("window_start"), "status", "requests",
-                      F.size("_ids").cast("long").alias("distinct_ids")))
+              .groupBy(F.window("fetched_at", "1 hour").alias("w"), "status", "fdc_id")
+              .agg(F.count(F.lit(1)).alias("requests"))
+              .select(F.col("w.start").alias("window_start"), "status", "fdc_id", "requests"))
     query = (counts.writeStream.outputMode("update").foreachBatch(write)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(query)
 
 
+def hourly_counts_from_sink(spark: SparkSession, sink: str) -> DataFrame:
+    """Requests and distinct ids per hour and status from the newest count of each (hour, status, id)."""
+    per_id = latest_versions(spark, sink, ["window_start", "status", "fdc_id"])
+    return per_id.groupBy("window_start", "status").agg(
+        F.sum("requests").cast("long").alias("requests"), F.count("fdc_id").alias("distinct_ids"))
+
+
 def latest_versions(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
     """Per key, the row written by the newest epoch."""
     rows = spark.read.parquet(sink)
@@ -198,8 +205,7 @@ def fetch_hourly_counts(spark: SparkSession, base: str, sink: str | None = None,
     root = work_dir(spark, "fetch_hourly_counts")
     sink = sink or f"{root}/sink"
     hourly_fetch_counts_stream(spark, base, sink, checkpoint or f"{root}/checkpoint", max_files_per_trigger)
-    return latest_versions(spark, sink, ["window_start", "status"]).select(
-        "window_start", "status", "requests", "distinct_ids")
+    return hourly_counts_from_sink(spark, sink)
 
 
 # Incremental nutrient profile -----------------------------------------------

@@ -73,8 +73,7 @@ def test_hourly_counts_count_late_rows_once(spark, data_root, scratch):
         jobs.hourly_fetch_counts_stream(spark, src, sink, cp, max_files_per_trigger=1)
         if i == 3:
             _forget_last_commit(cp)
-    got = jobs.latest_versions(spark, sink, ["window_start", "status"]).select(
-        "window_start", "status", "requests", "distinct_ids").collect()
+    got = jobs.hourly_counts_from_sink(spark, sink).collect()
     here = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     with open(os.path.join(here, "larder", "streaming", "fetch_hourly_counts.sql"), encoding="utf-8") as fh:
         expected = duck_rows(base, fh.read())
