@@ -42,3 +42,16 @@ def food_catalog(food: DataFrame, branded: DataFrame) -> DataFrame:
     f = keyed(food).select("fdc_id")
     b = keyed(branded).select(F.col("fdc_id").alias("_bid"), "branded_food_category")
     return f.join(b, f["fdc_id"] == b["_bid"], "left").select("fdc_id", "branded_food_category")
+
+
+def food_catalog_by_release(food: DataFrame, branded: DataFrame) -> DataFrame:
+    """The food catalog of every release at once: ``release_date, fdc_id, branded_food_category``.
+
+    The same food-side join as :func:`food_catalog`, matched within each release.
+    """
+    f = keyed(food).select("release_date", "fdc_id")
+    b = keyed(branded).select(F.col("release_date").alias("_brd"), F.col("fdc_id").alias("_bid"),
+                              "branded_food_category")
+    cond = (f["release_date"] == b["_brd"]) & (f["fdc_id"] == b["_bid"])
+    return f.join(b, cond, "left").select("release_date", "fdc_id", "branded_food_category")
+

@@ -52,15 +52,16 @@ def summarize(rows: DataFrame, keys=("name", "branded_food_category")) -> DataFr
     )
 
 
-def attach_units(summary: DataFrame, nutrient: DataFrame) -> DataFrame:
+def attach_units(summary: DataFrame, nutrient: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Give each summary row the unit of every nutrient row sharing its name.
 
     A name listed under k units appears k times, once per unit, with the same
-    figures; a name missing from the nutrient table disappears.
+    figures; a name missing from the nutrient table disappears.  ``extra``
+    columns of the summary are kept in front.
     """
     units = broadcast_bounded(nutrient.select("name", "unit_name"))
-    return summary.join(units, "name").select("name", "branded_food_category", "sample_size", "avg_amount",
-                                              "unit_name")
+    return summary.join(units, "name").select(*extra, "name", "branded_food_category", "sample_size",
+                                              "avg_amount", "unit_name")
 
 
 def nutrient_profile_frame(food_nutrient: DataFrame, nutrient: DataFrame, food: DataFrame, branded: DataFrame,

@@ -11,13 +11,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.operators.matching import food_catalog_by_release
 from larder.operators.ordering import with_position
 from larder.operators.profile import (
+    attach_units,
     nutrient_profile_by_unit_frame,
     nutrient_profile_frame,
     nutrient_profile_rollup_frame,
     plausible_matches,
     profile_rows,
+    summarize,
 )
 from larder.session import work_dir
 from larder.sinks.report import write_report
@@ -105,3 +108,18 @@ def sort_amount_desc(spark: SparkSession, base: str, release: dt.date | str | No
 def profile_rows_for_release(spark: SparkSession, base: str, release: dt.date | str | None = None) -> DataFrame:
     fn, nutrient, food, branded = _inputs(spark, base)
     return profile_rows(fn, nutrient, food, branded, resolve_release(fn, release))
+
+
+def nutrient_profile_all_releases(spark: SparkSession, base: str) -> DataFrame:
+    """The nutrient profile of every release in one pass, for comparing releases.
+
+    Same matching, limits, key rule and catalog as :func:`nutrient_profile`,
+    applied within each release; one scan of each table instead of one job
+    per release.  Columns: ``release_date`` plus the profile columns.
+    """
+    fn, nutrient, food, branded = _inputs(spark, base)
+    facts = plausible_matches(fn, nutrient, None, columns=("release_date", "fdc_id", "amount"),
+                              nutrient_columns=("name",))
+    rows = facts.join(food_catalog_by_release(food, branded), ["release_date", "fdc_id"])
+    summary = summarize(rows, ("release_date", "name", "branded_food_category"))
+    return attach_units(summary, nutrient, extra=("release_date",))

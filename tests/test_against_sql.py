@@ -17,6 +17,7 @@ LIBRARY = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__)
 JOBS = {
     "nutrient_profile": profile.nutrient_profile,
     "nutrient_profile_by_unit": profile.nutrient_profile_by_unit,
+    "nutrient_profile_all_releases": profile.nutrient_profile_all_releases,
     "nutrient_profile_rollup": profile.nutrient_profile_rollup,
     "category_ranking": profile.category_ranking,
     "sort_amount_desc": profile.sort_amount_desc,

@@ -119,3 +119,11 @@ def test_sort_amount_desc_nan_first_null_last(spark, release, scratch):
     numbers = [a for a in amounts if a is not None]
     assert numbers == sorted(numbers, reverse=True)
     assert not any(isinstance(a, float) and math.isnan(a) for a in amounts)  # NaN grams were dropped
+
+
+def test_all_releases_agrees_with_single_release(spark, release, scratch):
+    every = profile.nutrient_profile_all_releases(spark, release)
+    for d in (D1, D2):
+        one = profile.nutrient_profile(spark, release, release=d, report_dir=f"{scratch}/{d}").collect()
+        part = every.where(every.release_date == d).drop("release_date").collect()
+        assert sorted(map(tuple, part)) == sorted(map(tuple, one))
