@@ -12,8 +12,9 @@ from larder.operators.matching import keyed
 from larder.session import work_dir
 from larder.sinks.warehouse import (
     WAREHOUSE_LIMITS,
+    commit,
+    load_path,
     new_load_id,
-    publish,
     read_chunk_prefix,
     read_published,
     stage_validated,
@@ -73,11 +74,13 @@ def api_to_warehouse(spark: SparkSession, base: str, warehouse_dir: str | None =
     kept = latest_usable(read_table(spark, base, "api_payload")).withColumn("chunk", chunk_label())
     write_chunked_csv(food_rows(kept, ("chunk",)), f"{extract}/FOODS")
     write_chunked_csv(nutrient_rows(kept, ("chunk",)), f"{extract}/NUTRIENTS")
-    food = stage_validated(read_chunk_prefix(spark, f"{extract}/FOODS", schemas.WAREHOUSE_FOOD),
-                           f"{warehouse}/_staging/{load_id}/food", WAREHOUSE_LIMITS)
-    nutrients = stage_validated(read_chunk_prefix(spark, f"{extract}/NUTRIENTS", schemas.WAREHOUSE_NUTRIENTS),
-                                f"{warehouse}/_staging/{load_id}/nutrients")
-    publish(spark, warehouse, {"food": food, "nutrients": nutrients}, load_id)
+    # Both tables are parsed, checked and written under the new load id first;
+    # only then does one commit row make the pair visible.
+    stage_validated(read_chunk_prefix(spark, f"{extract}/FOODS", schemas.WAREHOUSE_FOOD),
+                    load_path(warehouse, "food", load_id), WAREHOUSE_LIMITS)
+    stage_validated(read_chunk_prefix(spark, f"{extract}/NUTRIENTS", schemas.WAREHOUSE_NUTRIENTS),
+                    load_path(warehouse, "nutrients", load_id))
+    commit(spark, warehouse, ["food", "nutrients"], load_id)
     return read_published(spark, warehouse, "food")
 
 

@@ -80,14 +80,24 @@ def new_load_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def load_path(warehouse: str, table: str, load_id: str) -> str:
+    """Folder of one table's rows in one load."""
+    return f"{warehouse}/{table}/load_id={load_id}"
+
+
+def commit(spark: SparkSession, warehouse: str, tables: list[str], load_id: str) -> None:
+    """Make the load ``load_id`` of ``tables`` visible, all at once, by appending one commit row."""
+    row = spark.createDataFrame([(load_id, sorted(tables), None)], COMMITS).withColumn(
+        "committed_at", F.current_timestamp())
+    row.coalesce(1).write.mode("append").json(f"{warehouse}/_commits")
+
+
 def publish(spark: SparkSession, warehouse: str, tables: dict[str, DataFrame], load_id: str | None = None) -> str:
-    """Publish several tables together under one load id, then commit it."""
+    """Write several tables under one load id, then commit them together."""
     load_id = load_id or new_load_id()
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{warehouse}/{name}/load_id={load_id}")
-    commit = spark.createDataFrame([(load_id, sorted(tables), None)], COMMITS).withColumn(
-        "committed_at", F.current_timestamp())
-    commit.coalesce(1).write.mode("append").json(f"{warehouse}/_commits")
+        df.write.mode("overwrite").parquet(load_path(warehouse, name, load_id))
+    commit(spark, warehouse, list(tables), load_id)
     return load_id
 
 
@@ -117,9 +127,8 @@ def load_prefix_table(spark: SparkSession, prefix: str, schema: T.StructType, wa
     published; on failure the previous load stays the readable one.
     """
     load_id = new_load_id()
-    staged = stage_validated(read_chunk_prefix(spark, prefix, schema),
-                             f"{warehouse}/_staging/{load_id}/{table}", max_chars)
-    publish(spark, warehouse, {table: staged}, load_id)
+    stage_validated(read_chunk_prefix(spark, prefix, schema), load_path(warehouse, table, load_id), max_chars)
+    commit(spark, warehouse, [table], load_id)
     return read_published(spark, warehouse, table)
 
 
