@@ -2,7 +2,8 @@
 counts and an incrementally maintained nutrient profile.
 
 Every job reads its table as a stream of files, keeps its progress (and any
-aggregate state) in a checkpoint folder, and writes through ``foreachBatch``
+aggregate state) in a checkpoint folder, runs either to completion over what
+has arrived (scheduled runs) or continuously (``every="1 minute"``), and writes through ``foreachBatch``
 into a sink that tolerates replays: a restarted query re-runs at most the
 last, uncommitted batch, and each batch's output is written so that running
 it twice leaves the same table.
@@ -47,10 +48,20 @@ def stream_table(spark: SparkSession, source: str, name: str, max_files_per_trig
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
 
-def _run(query: StreamingQuery) -> None:
+def _start(writer, every: str | None) -> StreamingQuery | None:
+    """Start a stream writer.
+
+    With ``every`` unset, process everything available now and wait for it
+    (a scheduled run); otherwise keep running, one batch per ``every``
+    (for example ``"1 minute"``), and return the running query.
+    """
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return None
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -69,7 +80,8 @@ def _write_epoch(batch: DataFrame, sink: str, epoch: int) -> None:
 # Landing measurements -------------------------------------------------------
 
 def land_measurement_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
-                            max_files_per_trigger: int | None = None) -> None:
+                            max_files_per_trigger: int | None = None,
+                            every: str | None = None) -> StreamingQuery | None:
     """Land ``food_nutrient`` files into ``target`` partitioned by release, without repeats.
 
     Each batch removes its own repeats, then drops rows already landed in
@@ -89,10 +101,9 @@ def land_measurement_stream(spark: SparkSession, source: str, target: str, check
             rows = rows.join(landed, cond, "left_anti")
         rows.select(*columns).write.mode("append").partitionBy("release_date").parquet(target)
 
-    query = (stream_table(spark, source, "food_nutrient", max_files_per_trigger)
-             .writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    _run(query)
+    writer = (stream_table(spark, source, "food_nutrient", max_files_per_trigger)
+              .writeStream.foreachBatch(land).option("checkpointLocation", checkpoint))
+    return _start(writer, every)
 
 
 def food_nutrient_stream_land(spark: SparkSession, base: str, target: str | None = None,
@@ -109,7 +120,8 @@ def food_nutrient_stream_land(spark: SparkSession, base: str, target: str | None
 _ELEMENT = BODY["nutrients"].dataType.elementType
 
 def normalize_payload_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                             max_files_per_trigger: int | None = None) -> None:
+                             max_files_per_trigger: int | None = None,
+                             every: str | None = None) -> StreamingQuery | None:
     """Append, per batch, each fetched food's latest usable record of that batch to a versioned sink.
 
     Each record contributes one marker row (its version, and whether it was
@@ -131,10 +143,9 @@ def normalize_payload_stream(spark: SparkSession, source: str, sink: str, checkp
             .alias("n"))
         _write_epoch(elements, sink, batch_id)
 
-    query = (stream_table(spark, source, "api_payload", max_files_per_trigger)
-             .writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    _run(query)
+    writer = (stream_table(spark, source, "api_payload", max_files_per_trigger)
+              .writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
+    return _start(writer, every)
 
 
 def current_payload_nutrients(spark: SparkSession, sink: str) -> DataFrame:
@@ -163,7 +174,8 @@ LATENESS = "4 days"
 
 
 def hourly_fetch_counts_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                               max_files_per_trigger: int | None = None) -> None:
+                               max_files_per_trigger: int | None = None,
+                               every: str | None = None) -> StreamingQuery | None:
     """Fetches per UTC hour, status and food id, counting rows that arrive up to four days late.
 
     The state is keyed by (hour, status, id), so a busy hour spreads over
@@ -180,9 +192,9 @@ def hourly_fetch_counts_stream(spark: SparkSession, source: str, sink: str, chec
               .groupBy(F.window("fetched_at", "1 hour").alias("w"), "status", "fdc_id")
               .agg(F.count(F.lit(1)).alias("requests"))
               .select(F.col("w.start").alias("window_start"), "status", "fdc_id", "requests"))
-    query = (counts.writeStream.outputMode("update").foreachBatch(write)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run(query)
+    writer = (counts.writeStream.outputMode("update").foreachBatch(write)
+              .option("checkpointLocation", checkpoint))
+    return _start(writer, every)
 
 
 def hourly_counts_from_sink(spark: SparkSession, sink: str) -> DataFrame:
@@ -211,7 +223,8 @@ def fetch_hourly_counts(spark: SparkSession, base: str, sink: str | None = None,
 # Incremental nutrient profile -----------------------------------------------
 
 def incremental_profile_stream(spark: SparkSession, source: str, static_base: str, release: dt.date, sink: str,
-                               checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+                               checkpoint: str, max_files_per_trigger: int | None = None,
+                               every: str | None = None) -> StreamingQuery | None:
     """Maintain per (name, category) counts and sums of the release's measurements as they stream in.
 
     The nutrient dimension and the food catalog are static; each batch is
@@ -229,9 +242,9 @@ def incremental_profile_stream(spark: SparkSession, source: str, static_base: st
     def write(batch: DataFrame, batch_id: int) -> None:
         _write_epoch(batch, sink, batch_id)
 
-    query = (state.writeStream.outputMode("update").foreachBatch(write)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run(query)
+    writer = (state.writeStream.outputMode("update").foreachBatch(write)
+              .option("checkpointLocation", checkpoint))
+    return _start(writer, every)
 
 
 def nutrient_profile_incremental(spark: SparkSession, base: str, release: dt.date | str | None = None,

@@ -94,3 +94,19 @@ def test_incremental_profile_equals_batch_profile(spark, data_root, scratch):
                                             source=src).collect()
     expected = profile.nutrient_profile(spark, base, report_dir=scratch + "/report").collect()
     assert same_rows(got, expected)
+
+
+def test_continuous_landing_picks_up_new_files(spark, data_root, scratch):
+    base = f"{data_root}/sf0.001"
+    src, target, cp = scratch + "/src", scratch + "/table", scratch + "/cp"
+    _arrive(spark, base, "food_nutrient", src, F.col("id") % 2 == 0)
+    query = jobs.land_measurement_stream(spark, src, target, cp, every="1 second")
+    try:
+        query.processAllAvailable()
+        _arrive(spark, base, "food_nutrient", src, F.col("id") % 2 == 1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = spark.read.parquet(target).select(*quality.schemas.FOOD_NUTRIENT.fieldNames()).collect()
+    expected = quality.food_nutrient_dedup(spark, base, scratch + "/dedup").collect()
+    assert same_rows(got, expected)
