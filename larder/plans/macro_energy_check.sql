@@ -1,5 +1,5 @@
--- Stated energy against 4/9/4 kcal per gram of protein, fat and carbohydrate.
-WITH dm AS (SELECT DISTINCT release_date, id, fdc_id, nutrient_id, amount FROM food_nutrient
+-- Stated energy against 4/9/4 kcal per gram of protein, fat and carbohydrate; every row counts.
+WITH dm AS (SELECT release_date, id, fdc_id, nutrient_id, amount FROM food_nutrient
             WHERE nutrient_id IN (203, 204, 205, 208)),
 macros AS (
   SELECT release_date, fdc_id,
