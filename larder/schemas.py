@@ -68,29 +68,6 @@ API_PAYLOAD = T.StructType([
     T.StructField("payload", T.StringType()),
 ])
 
-# Body of one API record.  Numbers are read as text first so that a value
-# such as 1.0 or "12" is judged by the job, not silently coerced by the parser.
-PAYLOAD_NUTRIENT = T.StructType([
-    T.StructField("name", T.StringType()),
-    T.StructField("nutrient_id", T.StringType()),
-    T.StructField("nutrient_number", T.StringType()),
-    T.StructField("amount", T.StringType()),
-    T.StructField("unitName", T.StringType()),
-])
-
-PAYLOAD_BODY = T.StructType([
-    T.StructField("fdc_id", T.StringType()),
-    T.StructField("description", T.StringType()),
-    T.StructField("publicationDate", T.StringType()),
-    T.StructField("brandOwner", T.StringType()),
-    T.StructField("brandedFoodCategory", T.StringType()),
-    T.StructField("ingredients", T.StringType()),
-    T.StructField("marketCountry", T.StringType()),
-    T.StructField("servingSize", T.StringType()),
-    T.StructField("servingSizeUnit", T.StringType()),
-    T.StructField("nutrients", T.ArrayType(PAYLOAD_NUTRIENT)),
-])
-
 # Warehouse tables, in load (column) order.
 WAREHOUSE_FOOD = T.StructType([
     T.StructField("fdc_id", T.IntegerType()),

@@ -6,7 +6,7 @@ import csv
 import re
 
 from larder.plans import catalog, tutorial
-from tests.test_rules import reference_key
+from tests.test_rules import python_key_rule
 
 
 def test_headerless_csv_matches_python_csv(spark, data_root):
@@ -34,7 +34,7 @@ def test_barcode_groups_match_union_find(spark, data_root):
 
     by_code = {}
     for r in rows:
-        key = reference_key(r.fdc_id)
+        key = python_key_rule(r.fdc_id)
         code = re.sub(r"^0+", "", r.gtin_upc.strip()) if r.gtin_upc is not None else ""
         if key is None or code == "":
             continue

@@ -65,7 +65,7 @@ def test_key_edge_cases(spark):
         [None] * 10
 
 
-def reference_key(text):
+def python_key_rule(text):
     """Plain-Python statement of the key rule."""
     if text is None:
         return None
@@ -80,8 +80,8 @@ def reference_key(text):
 
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.text(alphabet="0123456789+-. a\n", max_size=12), min_size=1, max_size=30))
-def test_key_rule_matches_reference(spark, texts):
-    assert _keys(spark, texts) == [reference_key(t) for t in texts]
+def test_key_rule_matches_python_version(spark, texts):
+    assert _keys(spark, texts) == [python_key_rule(t) for t in texts]
 
 
 COUNT_SCHEMA = "name STRING, amount DOUBLE, branded_food_category STRING"
