@@ -62,11 +62,13 @@ def nutrient_profile(spark: SparkSession, base: str, release: dt.date | str | No
 
 
 def nutrient_profile_by_unit(spark: SparkSession, base: str, release: dt.date | str | None = None) -> DataFrame:
+    """Nutrient profile grouped by name, unit and category, so a name under two units is kept apart."""
     fn, nutrient, food, branded = _inputs(spark, base)
     return nutrient_profile_by_unit_frame(fn, nutrient, food, branded, resolve_release(fn, release))
 
 
 def nutrient_profile_rollup(spark: SparkSession, base: str, release: dt.date | str | None = None) -> DataFrame:
+    """Nutrient profile with subtotals per nutrient name and a grand total."""
     fn, nutrient, food, branded = _inputs(spark, base)
     return nutrient_profile_rollup_frame(fn, nutrient, food, branded, resolve_release(fn, release))
 

@@ -214,6 +214,7 @@ def latest_versions(spark: SparkSession, sink: str, keys: list[str]) -> DataFram
 
 def fetch_hourly_counts(spark: SparkSession, base: str, sink: str | None = None, checkpoint: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """API fetches per UTC hour and status from the fetch stream, late rows included."""
     root = work_dir(spark, "fetch_hourly_counts")
     sink = sink or f"{root}/sink"
     hourly_fetch_counts_stream(spark, base, sink, checkpoint or f"{root}/checkpoint", max_files_per_trigger)

@@ -7,73 +7,23 @@ import os
 
 import pytest
 
-from larder.plans import api, catalog, measures, profile, quality, releases, tutorial
-from larder.streaming import jobs as streaming
+from larder.cli import JOBS as ALL_JOBS
 
 from .helpers import duck_rows, same_rows
 
 LIBRARY = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "larder")
 
-JOBS = {
-    "nutrient_profile": profile.nutrient_profile,
-    "nutrient_profile_by_unit": profile.nutrient_profile_by_unit,
-    "nutrient_profile_all_releases": profile.nutrient_profile_all_releases,
-    "nutrient_profile_rollup": profile.nutrient_profile_rollup,
-    "category_ranking": profile.category_ranking,
-    "sort_amount_desc": profile.sort_amount_desc,
-    "amount_limit_flag": quality.amount_limit_flag,
-    "amount_limit_quarantine": quality.amount_limit_quarantine,
-    "food_key_quarantine": quality.food_key_quarantine,
-    "food_nutrient_dedup": quality.food_nutrient_dedup,
-    "orphan_fact_report": quality.orphan_fact_report,
-    "table_row_counts": quality.table_row_counts,
-    "ingredients_length_violations": quality.ingredients_length_violations,
-    "macro_nutrient_pivot": measures.macro_nutrient_pivot,
-    "macro_energy_check": measures.macro_energy_check,
-    "energy_unit_consistency": measures.energy_unit_consistency,
-    "nutrient_completeness": measures.nutrient_completeness,
-    "nutrient_correlation": measures.nutrient_correlation,
-    "category_nutrient_stats": measures.category_nutrient_stats,
-    "top_foods_per_nutrient": measures.top_foods_per_nutrient,
-    "brand_owner_catalog": catalog.brand_owner_catalog,
-    "market_country_summary": catalog.market_country_summary,
-    "category_coverage": catalog.category_coverage,
-    "ingredient_token_counts": catalog.ingredient_token_counts,
-    "near_duplicate_ingredients": catalog.near_duplicate_ingredients,
-    "publication_lag": catalog.publication_lag,
-    "latest_food_snapshot": releases.latest_food_snapshot,
-    "food_release_history": releases.food_release_history,
-    "release_diff_foods": releases.release_diff_foods,
-    "category_drift": releases.category_drift,
-    "release_amount_revisions": releases.release_amount_revisions,
-    "release_discover": releases.release_discover,
-    "release_snapshot_land": releases.release_snapshot_land,
-    "release_report_refresh": releases.release_report_refresh,
-    "fetch_status_summary": api.fetch_status_summary,
-    "chunk_coverage_check": api.chunk_coverage_check,
-    "payload_nutrients": api.payload_nutrients,
-    "api_to_warehouse": api.api_to_warehouse,
-    "api_dump_reconcile": api.api_dump_reconcile,
-    "restaurant_type_counts": tutorial.restaurant_type_counts,
-    "word_count": tutorial.word_count,
-    "brewery_state_counts": tutorial.brewery_state_counts,
-    "display_name": tutorial.display_name,
-    "interval_midpoint": tutorial.interval_midpoint,
-    "birth_rate_replicate": tutorial.birth_rate_replicate,
-    "food_nutrient_stream_land": streaming.food_nutrient_stream_land,
-    "payload_stream_normalize": streaming.payload_stream_normalize,
-    "fetch_hourly_counts": streaming.fetch_hourly_counts,
-    "nutrient_profile_incremental": streaming.nutrient_profile_incremental,
-}
-
 
 def _sql_files():
     return {os.path.splitext(os.path.basename(p))[0]: p
             for p in glob.glob(os.path.join(LIBRARY, "**", "*.sql"), recursive=True)}
 
 
+JOBS = {name: ALL_JOBS[name] for name in _sql_files()}
+
+
 def test_every_sql_file_has_a_job():
-    assert set(_sql_files()) == set(JOBS)
+    assert set(_sql_files()) <= set(ALL_JOBS)
 
 
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
