@@ -197,9 +197,9 @@ FOLDER_NAME_FORMAT = "%s_Central_csv_%s"
 def release_discover(spark: SparkSession, base: str, first: str | dt.date = "2022-04-25",
                      last: str | dt.date = "2022-04-30", product: str = "***") -> DataFrame:
     """Candidate days of a date range that have a release, with archive and folder names."""
-    days = spark.range(1).select(F.explode(F.sequence(F.lit(str(first)).cast("date"),
-                                                      F.lit(str(last)).cast("date"))).alias("release_date"))
-    days = days.where(F.col("release_date") <= F.lit(str(last)).cast("date"))
+    lo, hi = F.lit(str(first)).cast("date"), F.lit(str(last)).cast("date")
+    # A range whose first day is after its last is empty (sequence would count down).
+    days = spark.range(1).where(lo <= hi).select(F.explode(F.sequence(lo, hi)).alias("release_date"))
     present = read_table(spark, base, "food_nutrient").select("release_date").distinct()
     found = days.join(present, "release_date", "left_semi")
     d = F.date_format("release_date", "yyyy-MM-dd")

@@ -80,3 +80,14 @@ def test_two_tables_publish_together(spark, scratch):
                                "nutrients": spark.createDataFrame([(4,)], "y INT")})
     assert read_published(spark, warehouse, "food").first().x == 3
     assert read_published(spark, warehouse, "nutrients").first().y == 4
+
+
+def test_release_discover_ranges(spark, data_root):
+    from larder.plans.releases import release_discover
+
+    base = f"{data_root}/sf0.001"
+    rows = [tuple(r) for r in release_discover(spark, base).collect()]
+    assert [r[0].isoformat() for r in rows] == ["2022-04-28"]
+    assert rows[0][1].endswith("_2022-04-28.zip") and rows[0][2].endswith("_Central_csv_2022-04-28")
+    assert release_discover(spark, base, "2022-04-30", "2022-04-25").count() == 0
+    assert release_discover(spark, base, "2021-10-28", "2021-10-28").count() == 1
