@@ -81,3 +81,26 @@ def word_tokens(c: str | Column) -> Column:
     """Maximal runs of Unicode letters or digits, each lower-cased, as an array."""
     runs = F.filter(F.split(_col(c), r"[^\p{L}\p{Nd}]+"), lambda t: t != "")
     return F.transform(runs, lambda t: F.lower(t))
+
+
+# Amounts are summed exactly as decimals with 12 fractional digits; larger
+# magnitudes than this (or NaN and infinities) fall back to a double mean.
+EXACT_SUM_TYPE = "decimal(38,12)"
+EXACT_SUM_LIMIT = 1e20
+
+
+def stable_mean(c: str | Column) -> Column:
+    """Mean of non-NULL values that does not depend on the order rows are added in.
+
+    A plain double ``avg`` can differ in its last bit between runs, because
+    partial sums meet in whatever order tasks finish.  Finite values are
+    summed exactly as decimals and divided once; a group holding NaN or an
+    infinity keeps the double mean, which for those values is the same in
+    any order.
+    """
+    x = _col(c)
+    finite = x.isNotNull() & (F.abs(x) < EXACT_SUM_LIMIT)
+    exact_sum = F.sum(F.when(finite, x.cast(EXACT_SUM_TYPE))).cast("double")
+    others = F.count(F.when(x.isNotNull() & ~finite, 1))
+    return F.when(others > 0, F.avg(x)).otherwise(exact_sum / F.count(x))
+

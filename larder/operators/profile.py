@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.keys import keep_amount
+from larder.functions.keys import keep_amount, stable_mean
 from larder.operators.matching import food_catalog, match_nutrients
 from larder.session import broadcast_bounded
 from larder.sources.tables import release_rows
@@ -44,11 +44,12 @@ def summarize(rows: DataFrame, keys=("name", "branded_food_category")) -> DataFr
     """Row count (repeats and NULL amounts included) and mean of non-NULL amounts per group.
 
     Spark aggregates partially before the shuffle, so a hot group costs one
-    partial row per task, not its rows.
+    partial row per task, not its rows.  The mean is order-independent, so a
+    rerun gives the same figures to the last bit.
     """
     return rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("sample_size"),
-        F.avg("amount").alias("avg_amount"),
+        stable_mean("amount").alias("avg_amount"),
     )
 
 
@@ -84,7 +85,7 @@ def nutrient_profile_rollup_frame(food_nutrient: DataFrame, nutrient: DataFrame,
     rows = profile_rows(food_nutrient, nutrient, food, branded, release)
     out = rows.rollup("name", "branded_food_category").agg(
         F.count(F.lit(1)).alias("sample_size"),
-        F.avg("amount").alias("avg_amount"),
+        stable_mean("amount").alias("avg_amount"),
         F.grouping_id().alias("_gid"),
     )
     level = F.when(F.col("_gid") == 0, 2).when(F.col("_gid") == 1, 1).otherwise(0).cast("int")

@@ -126,3 +126,27 @@ def test_keep_amount_is_never_null(spark):
     df = spark.createDataFrame([(None, None), (1.0, None), (None, "G")], "amount DOUBLE, unit_name STRING")
     assert [r[0] for r in df.select(keep_amount("amount", "unit_name")).collect()] == [True, True, True]
     assert df.where(F.lit(True)).count() == 3
+
+
+def test_stable_mean_does_not_depend_on_row_order(spark):
+    import random
+    from fractions import Fraction
+
+    from larder.functions.keys import stable_mean
+
+    rnd = random.Random(9)
+    values = [rnd.uniform(-1e6, 1e6) * 10 ** rnd.randint(-6, 0) for _ in range(5000)]
+    means = set()
+    for seed in range(4):
+        shuffled = values[:]
+        random.Random(seed).shuffle(shuffled)
+        df = spark.createDataFrame([(v,) for v in shuffled], "x DOUBLE").repartition(7 + seed)
+        means.add(df.agg(stable_mean("x")).first()[0])
+    assert len(means) == 1
+    exact = float(sum(Fraction(round(Fraction(v), 12)) for v in values) / len(values))
+    assert math.isclose(means.pop(), exact, rel_tol=1e-12)
+    odd = spark.createDataFrame([(1.0,), (float("nan"),), (None,)], "x DOUBLE").agg(stable_mean("x")).first()[0]
+    assert math.isnan(odd)
+    big = spark.createDataFrame([(1.0,), (float("inf"),)], "x DOUBLE").agg(stable_mean("x")).first()[0]
+    assert big == float("inf")
+    assert spark.createDataFrame([(None,)], "x DOUBLE").agg(stable_mean("x")).first()[0] is None
