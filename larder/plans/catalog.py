@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.keys import normalized_text, trim_space, word_tokens
+from larder.functions.keys import normalized_text, stable_mean, trim_space, word_tokens
 from larder.operators.matching import keyed
 from larder.operators.similarity import connected_components, minhash_near_pairs
 from larder.sources.tables import latest_release, read_table, release_rows
@@ -24,7 +24,7 @@ def market_country_summary(spark: SparkSession, base: str) -> DataFrame:
     bf = keyed(read_table(spark, base, "branded_food")).select(
         "release_date", "fdc_id", "market_country", "serving_size").distinct()
     return bf.groupBy("release_date", "market_country").agg(
-        F.countDistinct("fdc_id").alias("foods"), F.avg("serving_size").alias("avg_serving_size"))
+        F.countDistinct("fdc_id").alias("foods"), stable_mean("serving_size").alias("avg_serving_size"))
 
 
 def distinct_owners_approx(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
