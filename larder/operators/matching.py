@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.keys import food_key
-from larder.session import broadcast_bounded
 
 
 def match_nutrients(facts: DataFrame, nutrient: DataFrame, nutrient_columns=("name", "unit_name"),
@@ -17,12 +16,12 @@ def match_nutrients(facts: DataFrame, nutrient: DataFrame, nutrient_columns=("na
     number repeats the measurement) and vanishes when none matches.  Both
     sides are compared as doubles so that a fractional number such as 203.5 is
     never truncated into a false match.  The nutrient table is a small,
-    fixed dimension: it is broadcast after a size check, so the large
-    measurement table is never shuffled for this join.
+    fixed dimension; Spark's planner broadcasts it from its on-disk size (and
+    would fall back to a shuffle join past its broadcast threshold), so the
+    large measurement table is not shuffled for this join.
     """
     extra = [c for c in nutrient_columns if c != dim_key]
     dim = nutrient.select(F.col(dim_key).cast("double").alias("_nbr"), *extra).where(F.col("_nbr").isNotNull())
-    dim = broadcast_bounded(dim)
     return facts.join(dim, facts["nutrient_id"].cast("double") == dim["_nbr"], "inner").drop("_nbr")
 
 

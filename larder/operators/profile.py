@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from larder.functions.keys import keep_amount, stable_mean
 from larder.operators.matching import food_catalog, match_nutrients
-from larder.session import broadcast_bounded
 from larder.sources.tables import release_rows
 
 
@@ -60,7 +59,7 @@ def attach_units(summary: DataFrame, nutrient: DataFrame, extra: tuple[str, ...]
     figures; a name missing from the nutrient table disappears.  ``extra``
     columns of the summary are kept in front.
     """
-    units = broadcast_bounded(nutrient.select("name", "unit_name"))
+    units = nutrient.select("name", "unit_name")
     return summary.join(units, "name").select(*extra, "name", "branded_food_category", "sample_size",
                                               "avg_amount", "unit_name")
 

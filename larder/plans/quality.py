@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from larder import schemas
 from larder.functions.keys import food_key, over_limit
 from larder.operators.matching import match_nutrients
-from larder.session import broadcast_bounded, work_dir
+from larder.session import work_dir
 from larder.sources.tables import read_table
 
 
@@ -89,10 +89,8 @@ def orphan_fact_report(spark: SparkSession, base: str) -> DataFrame:
     fn = read_table(spark, base, "food_nutrient").select("release_date", "fdc_id", "nutrient_id")
     nutrient = read_table(spark, base, "nutrient")
     food = read_table(spark, base, "food")
-    nbrs = broadcast_bounded(nutrient.select(F.col("nutrient_nbr").alias("_nbr")).where("_nbr IS NOT NULL")
-                             .distinct())
-    ids = broadcast_bounded(nutrient.select(F.col("id").cast("double").alias("_nid")).where("_nid IS NOT NULL")
-                            .distinct())
+    nbrs = nutrient.select(F.col("nutrient_nbr").alias("_nbr")).where("_nbr IS NOT NULL").distinct()
+    ids = nutrient.select(F.col("id").cast("double").alias("_nid")).where("_nid IS NOT NULL").distinct()
     foods = food.select("release_date", food_key("fdc_id").alias("_fid")).where("_fid IS NOT NULL").distinct() \
         .withColumn("_listed", F.lit(True))
     nid = F.col("nutrient_id").cast("double")

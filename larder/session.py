@@ -6,11 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows a dimension may have before a join stops broadcasting it.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def build_session(master: str = "local[*]", partitions: int = 8, app: str = "larder") -> SparkSession:
     """A session tuned for the jobs here: adaptive execution on, UTC clock, no web UI."""
@@ -69,22 +64,12 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def broadcast_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when it is proven small; otherwise leave the join to Spark.
+def small_table(df: DataFrame) -> DataFrame:
+    """Materialise a derived table that is expected to be small.
 
-    The check counts the rows (a cheap job over a dimension).  Beyond the
-    bound the join falls back to a shuffle join, which adaptive execution can
-    still turn into a broadcast from runtime sizes.
+    Once written, its size is known from its files, so Spark's planner
+    broadcasts it when it is under the broadcast threshold and uses a
+    shuffle join otherwise; the join reads the stored rows instead of
+    recomputing the plan that produced them.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def small_table(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Materialise a derived table that is expected to be small, then broadcast it if it is.
-
-    Writing it once means the size check and the join read the stored rows
-    instead of recomputing the plan that produced them.
-    """
-    return broadcast_bounded(checkpoint(df), max_rows)
-
+    return checkpoint(df)
