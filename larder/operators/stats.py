@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.session import checkpoint
+from larder.session import checkpoint, small_table
 
 
 def distinct_measurements(fn: DataFrame) -> DataFrame:
@@ -54,7 +54,10 @@ def exact_median(values: DataFrame, group: list[str], value: str) -> DataFrame:
             F.struct((F.col("_start") + F.ceil((F.col("_cnt") - 1) / 2)).alias("_at"), F.lit(False).alias("_is_lo")),
         )).alias("_t"),
     ).select(*group, "_cnt", "_t._at", "_t._is_lo")
-    picked = targets.join(numbered.select("_pos", value), targets["_at"] == numbered["_pos"])
+    # Two rows per group: written once so the planner can broadcast it
+    # instead of shuffling every numbered row.
+    targets = small_table(targets)
+    picked = numbered.select("_pos", value).join(targets, targets["_at"] == numbered["_pos"])
     lo = F.max(F.when(F.col("_is_lo"), F.col(value)))
     hi = F.max(F.when(~F.col("_is_lo"), F.col(value)))
     cnt = F.max("_cnt")
