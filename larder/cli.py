@@ -42,6 +42,7 @@ JOBS = {
     "top_foods_per_nutrient": measures.top_foods_per_nutrient,
     "brand_owner_catalog": catalog.brand_owner_catalog,
     "market_country_summary": catalog.market_country_summary,
+    "serving_size_by_unit": catalog.serving_size_by_unit,
     "distinct_owners_approx": catalog.distinct_owners_approx,
     "category_coverage": catalog.category_coverage,
     "ingredient_token_counts": catalog.ingredient_token_counts,

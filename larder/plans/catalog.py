@@ -27,6 +27,33 @@ def market_country_summary(spark: SparkSession, base: str) -> DataFrame:
         F.countDistinct("fdc_id").alias("foods"), stable_mean("serving_size").alias("avg_serving_size"))
 
 
+# Spellings of serving units in the brand rows and the unit each stands for
+# (compared lower-cased and trimmed).
+SERVING_UNITS = {"g": "g", "grm": "g", "ml": "ml", "mlt": "ml"}
+
+
+def serving_unit(c: str = "serving_size_unit"):
+    """The normalised serving unit: 'g' or 'ml' for their known spellings, else the trimmed lower-cased text."""
+    u = F.lower(trim_space(c))
+    expr = None
+    for spelling, unit in SERVING_UNITS.items():
+        expr = (F.when(u == spelling, F.lit(unit)) if expr is None else expr.when(u == spelling, F.lit(unit)))
+    return expr.otherwise(u)
+
+
+def serving_size_by_unit(spark: SparkSession, base: str) -> DataFrame:
+    """Per release, market country and normalised serving unit: foods and their mean serving size.
+
+    Takes distinct (valid key, country, unit, serving size) rows, so repeated
+    brand rows count once, and reads 'g', 'GRM', 'g ' (and 'ml', 'MLT') as
+    one unit each.
+    """
+    bf = keyed(read_table(spark, base, "branded_food")).select(
+        "release_date", "fdc_id", "market_country", serving_unit().alias("serving_unit"), "serving_size").distinct()
+    return bf.groupBy("release_date", "market_country", "serving_unit").agg(
+        F.countDistinct("fdc_id").alias("foods"), stable_mean("serving_size").alias("avg_serving_size"))
+
+
 def distinct_owners_approx(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct normalised owners per normalised category and release (HyperLogLog++)."""
     bf = read_table(spark, base, "branded_food")
