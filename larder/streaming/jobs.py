@@ -84,9 +84,10 @@ def land_measurement_stream(spark: SparkSession, source: str, target: str, check
                             every: str | None = None) -> StreamingQuery | None:
     """Land ``food_nutrient`` files into ``target`` partitioned by release, without repeats.
 
-    Each batch removes its own repeats, then drops rows already landed in
-    the same releases (a null-safe anti-join on all columns, reading only
-    those release partitions), and appends the rest.  A replayed batch finds
+    Each batch removes its own repeats, then drops rows already landed (a
+    null-safe anti-join on all columns) and appends the rest.  The landed
+    side is read only for the batch's releases (partition pruning) and id
+    ranges (row groups skipped by their statistics).  A replayed batch finds
     its rows already landed, so restarts add nothing twice.
     """
     columns = schemas.FOOD_NUTRIENT.fieldNames()
@@ -94,9 +95,15 @@ def land_measurement_stream(spark: SparkSession, source: str, target: str, check
     def land(batch: DataFrame, batch_id: int) -> None:
         rows = batch.dropDuplicates()
         if _exists(spark, target):
-            releases = [r[0] for r in rows.select("release_date").distinct().collect()]
-            landed = spark.read.schema(schemas.FOOD_NUTRIENT).parquet(target).where(
-                F.col("release_date").isin(releases))
+            # Per release in the batch, the id range it covers: one small row per release.
+            spans = rows.groupBy("release_date").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).collect()
+            if not spans:
+                return
+            in_batch = F.lit(False)
+            for span in spans:
+                in_batch = in_batch | ((F.col("release_date") == F.lit(span["release_date"]))
+                                       & F.col("id").between(span["lo"], span["hi"]))
+            landed = spark.read.schema(schemas.FOOD_NUTRIENT).parquet(target).where(in_batch)
             cond = [rows[c].eqNullSafe(landed[c]) for c in columns]
             rows = rows.join(landed, cond, "left_anti")
         rows.select(*columns).write.mode("append").partitionBy("release_date").parquet(target)
