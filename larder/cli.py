@@ -41,6 +41,7 @@ JOBS = {
     "category_median_approx": measures.category_median_approx,
     "top_foods_per_nutrient": measures.top_foods_per_nutrient,
     "nutrient_release_trend": measures.nutrient_release_trend,
+    "category_outlier_foods": measures.category_outlier_foods,
     "brand_owner_catalog": catalog.brand_owner_catalog,
     "market_country_summary": catalog.market_country_summary,
     "serving_size_by_unit": catalog.serving_size_by_unit,

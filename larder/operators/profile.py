@@ -32,11 +32,15 @@ def plausible_matches(food_nutrient: DataFrame, nutrient: DataFrame, release: dt
 
 
 def profile_rows(food_nutrient: DataFrame, nutrient: DataFrame, food: DataFrame, branded: DataFrame,
-                 release: dt.date, limits: dict[str, float] | None = None) -> DataFrame:
-    """Joined, limit-filtered measurement rows of a release: name, unit_name, amount, branded_food_category."""
+                 release: dt.date, limits: dict[str, float] | None = None,
+                 extra: tuple[str, ...] = ()) -> DataFrame:
+    """Joined, limit-filtered measurement rows of a release: name, unit_name, amount, branded_food_category.
+
+    ``extra`` adds columns such as ``fdc_id``.
+    """
     facts = plausible_matches(food_nutrient, nutrient, release, columns=("fdc_id", "amount"), limits=limits)
     catalog = food_catalog(release_rows(food, release), release_rows(branded, release))
-    return facts.join(catalog, "fdc_id").select("name", "unit_name", "amount", "branded_food_category")
+    return facts.join(catalog, "fdc_id").select(*extra, "name", "unit_name", "amount", "branded_food_category")
 
 
 def summarize(rows: DataFrame, keys=("name", "branded_food_category")) -> DataFrame:
