@@ -127,3 +127,18 @@ def test_all_releases_agrees_with_single_release(spark, release, scratch):
         one = profile.nutrient_profile(spark, release, release=d, report_dir=f"{scratch}/{d}").collect()
         part = every.where(every.release_date == d).drop("release_date").collect()
         assert sorted(map(tuple, part)) == sorted(map(tuple, one))
+
+
+def test_large_report_splits_into_ordered_files(spark, release, scratch):
+    from larder.operators.ordering import with_position
+    from larder.sinks.report import write_report
+
+    positioned = with_position(profile.profile_for_release(spark, release), profile.report_order())
+    write_report(positioned, scratch + "/split", rows_per_file=3)
+    files = sorted(f for f in os.listdir(scratch + "/split") if f.endswith(".csv"))
+    assert len(files) >= 2
+    for f in files:
+        with open(os.path.join(scratch, "split", f), encoding="utf-8") as fh:
+            assert fh.readline().startswith(",name,branded_food_category")
+    back = read_report(spark, scratch + "/split").orderBy("position").collect()
+    assert [r.position for r in back] == list(range(positioned.count()))
