@@ -142,3 +142,15 @@ def test_large_report_splits_into_ordered_files(spark, release, scratch):
             assert fh.readline().startswith(",name,branded_food_category")
     back = read_report(spark, scratch + "/split").orderBy("position").collect()
     assert [r.position for r in back] == list(range(positioned.count()))
+
+
+def test_release_trend_on_hand_made_release(spark, release):
+    from larder.plans.measures import nutrient_release_trend
+
+    rows = {(r.release_date, r.name, r.unit_name): r for r in nutrient_release_trend(spark, release).collect()}
+    old = rows[(D1, "Protein", "G")]
+    assert (old.n_rows, old.avg_amount, old.prev_avg_amount, old.change) == (1, 99.0, None, None)
+    new = rows[(D2, "Protein", "G")]
+    # Every matched measurement counts, whatever its food: 20, 10, NULL, 1 and 1.
+    assert (new.n_rows, new.avg_amount, new.prev_avg_amount, new.change) == (5, 8.0, 99.0, -91.0)
+    assert rows[(D2, "Iodine, I", None)].prev_avg_amount is None
