@@ -88,29 +88,51 @@ def minhash_near_pairs(sets: DataFrame, key: str, tokens: str, threshold: float,
     return across.unionByName(within)
 
 
-def connected_components(edges: DataFrame, node: str, link: str, max_iterations: int = 100) -> DataFrame:
+def linked_groups(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Connected components of an undirected graph: ``node``, ``component`` (its least node).
+
+    ``edges`` holds pairs of nodes of one orderable type; NULL ends are ignored.
+    Every round hangs each node's neighbours under the least of them, first the
+    larger neighbours and then the smaller ones (the "large-star" and "small-star"
+    steps), which shortens long chains fast; it ends when a round changes nothing.
+    A round is two partial aggregates and two joins, so a node with very many
+    links is pre-aggregated and its join can be split.  Each round's edges are
+    written to the shared folder.  Nodes without an edge are not returned.
+    """
+    pair = edges.select(F.greatest(left, right).alias("_u"), F.least(left, right).alias("_v")) \
+        .where(F.col(left).isNotNull() & F.col(right).isNotNull())
+    nodes = checkpoint(pair.distinct())
+    current = nodes.where("_u != _v")
+    seen = None
+    while True:
+        both = current.unionByName(current.select(F.col("_v").alias("_u"), F.col("_u").alias("_v")))
+        least = both.groupBy("_u").agg(F.min("_v").alias("_m")).select("_u", F.least("_u", "_m").alias("_m"))
+        large = both.where("_v > _u").join(least, "_u").select(F.col("_v").alias("_u"), F.col("_m").alias("_v")) \
+            .distinct()
+        large = checkpoint(large)
+        least = large.groupBy("_u").agg(F.min("_v").alias("_m"))
+        small = large.join(least, "_u").where("_v != _m").select(F.col("_v").alias("_u"), F.col("_m").alias("_v")) \
+            .unionByName(least.select("_u", F.col("_m").alias("_v"))).where("_u != _v").distinct()
+        current = checkpoint(small)
+        state = current.agg(F.count("*"), F.sum(F.xxhash64("_u", "_v").cast("decimal(38,0)"))).first()
+        if state == seen:
+            break
+        seen = state
+    alone = nodes.select(F.explode(F.array("_u", "_v")).alias("node")).distinct()
+    roots = current.groupBy("_u").agg(F.min("_v").alias("_m"))
+    return alone.join(roots, F.col("node") == F.col("_u"), "left") \
+        .select("node", F.coalesce("_m", "node").alias("component"))
+
+
+def connected_components(edges: DataFrame, node: str, link: str) -> DataFrame:
     """Connected components of nodes joined through shared link values.
 
     ``edges`` has (node, link) rows; two nodes are connected when they share a
-    link.  Labels start as the node itself and repeatedly become the least
-    label reachable through one link, until nothing changes.  Each round is
-    two partial aggregates and two joins; the state is checkpointed every
-    round so the plan stays short.  Output: ``node``, ``component`` (least
+    link.  Each link value becomes a star around its least node, and the stars
+    are merged by ``linked_groups``.  Output: ``node``, ``component`` (least
     node of its component).
     """
-    e = edges.select(F.col(node).alias("_n"), F.col(link).alias("_l")).distinct()
-    e = checkpoint(e)
-    labels = checkpoint(e.select("_n").distinct().withColumn("_c", F.col("_n")))
-    for _ in range(max_iterations):
-        link_label = e.join(labels, "_n").groupBy("_l").agg(F.min("_c").alias("_lc"))
-        proposed = e.join(link_label, "_l").groupBy("_n").agg(F.min("_lc").alias("_p"))
-        updated = labels.join(proposed, "_n", "left").select(
-            "_n", F.least("_c", F.coalesce("_p", "_c")).alias("_c"), (F.col("_p") < F.col("_c")).alias("_chg"))
-        updated = checkpoint(updated)
-        changed = updated.where(F.col("_chg")).limit(1).count()
-        labels = updated.select("_n", "_c")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels.select(F.col("_n").alias(node), F.col("_c").alias("component"))
+    e = checkpoint(edges.select(F.col(node).alias("_n"), F.col(link).alias("_l")).distinct())
+    hubs = e.groupBy("_l").agg(F.min("_n").alias("_h"))
+    stars = e.join(hubs, "_l").select("_n", "_h")
+    return linked_groups(stars, "_n", "_h").select(F.col("node").alias(node), "component")

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-import tempfile
+import contextlib
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def build_session(master: str = "local[*]", partitions: int = 8, app: str = "larder") -> SparkSession:
     """A session tuned for the jobs here: adaptive execution on, UTC clock, no web UI."""
     return (
@@ -17,7 +21,6 @@ def build_session(master: str = "local[*]", partitions: int = 8, app: str = "lar
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -27,22 +30,13 @@ def build_session(master: str = "local[*]", partitions: int = 8, app: str = "lar
 def shared_dir(spark: SparkSession) -> str:
     """The folder shared by all executors, taken from ``spark.checkpoint.dir``.
 
-    On a cluster the setting must name shared storage.  In local mode, where
-    every task runs on this machine, an unset folder is replaced by a fresh
-    temporary one so that checkpoints and written tables still work.
+    The setting must name storage that every executor and the driver can
+    reach; a folder set with ``SparkContext.setCheckpointDir`` also counts.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if conf_dir:
-        return conf_dir.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
-    local = tempfile.mkdtemp(prefix="larder-")
-    spark.sparkContext.setCheckpointDir(local)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by all executors")
+    return folder.rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
@@ -50,6 +44,18 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/larder-work/{name}/{uuid.uuid4().hex}"
 
 
+@contextlib.contextmanager
+def freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Queries run inside remove their shuffle files when they end, so that a job of many steps
+    needs the disk of its largest step only.  The session's own setting is restored afterwards."""
+    before = spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a Parquet table in the shared folder and read it back.
 
@@ -60,7 +66,8 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/larder-tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    with freed_shuffles(spark):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
