@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.texts import fold, read_documents, utf8
+from larder.llm.texts import fold, read_documents
 
 UNDETERMINED = "und"
 _LENGTHS = (2, 3, 4)
@@ -80,13 +80,14 @@ def train_language_model(docs: DataFrame, per_language: int = 1000, text: str =
     """Learn from labelled texts, about ``per_language`` (the bound of the sample) for each language.
 
     Rows are drawn by a hash of their key, so a rerun draws the same ones.
-    Rows with no language or no text are left out.  Raises ValueError when no
-    row is labelled.
+    Rows with no language or no text are left out.  Without any labelled row
+    the model knows no language.
     """
     labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     counts = {r[0]: r[1] for r in labelled.groupBy(lang).count().collect()}
+    unknowing = LanguageModel([], np.zeros((1 << _BITS, 0), np.float32), np.zeros(0, np.float32))
     if not counts:
-        raise ValueError("no labelled text to learn languages from")
+        return unknowing
     scale = 1 << 30
     rate = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, int(scale * min(1.0, per_language / n)))])
     draw = F.pmod(F.xxhash64(F.lit("language sample"), key), F.lit(scale))
@@ -99,7 +100,7 @@ def train_language_model(docs: DataFrame, per_language: int = 1000, text: str =
 
     rows = sample.mapInPandas(presence, "lang string, slots binary").collect()
     if not rows:
-        raise ValueError("the sample of labelled texts is empty")
+        return unknowing
     rows.sort(key=lambda r: (r.lang, r.slots))
     return fit_kernel_ridge([np.frombuffer(r.slots, "<u2") for r in rows], [r.lang for r in rows])
 
@@ -111,7 +112,8 @@ def has_letter(text: str = "text") -> Column:
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred`` and ``lang_score`` (0 to 1, higher: surer) from each whole text.
 
-    A text that is NULL, empty or without any letter gets ``und`` and score 0.
+    A text that is NULL, empty or without any letter gets ``und`` and score 0, any other gets NULL and
+    score 0 from a model that knows no language.
     Columns of these two names in ``docs`` are replaced.
     """
     spark = docs.sparkSession
@@ -129,6 +131,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
             yield pd.DataFrame({"lang": names[f.argmax(axis=1)], "score": np.clip((f.max(axis=1) + 1) / 2, 0, 1).astype(float)})
 
     known = has_letter(text)
+    if not model.languages:
+        return docs.withColumns({"lang_pred": F.when(~known, UNDETERMINED), "lang_score": F.lit(0.0)})
     found = classify(F.lower(F.coalesce(F.col(text), F.lit(""))).cast("binary"))
     out = docs.drop("lang_pred", "lang_score").withColumn("_found", found)
     return out.withColumns({

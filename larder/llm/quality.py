@@ -128,17 +128,15 @@ def train_quality_model(stats: DataFrame, labels: DataFrame, key: str = "doc_id"
     """Learn from at most about ``sample`` labelled documents, drawn by a hash of their key.
 
     Rows without a label are left out; of several labels of a document the largest counts.
-    Raises ValueError when nothing is labelled.
+    With nothing labelled, the model gives every document a score of one half.
     """
     one = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).groupBy(key).agg(F.max(label).alias("_y"))
     known = one.count()
-    if not known:
-        raise ValueError("no labelled document to learn quality from")
     scale = 1 << 30
-    draw = F.pmod(F.xxhash64(F.lit("quality sample"), key), F.lit(scale)) < int(scale * min(1.0, sample / known))
+    draw = F.pmod(F.xxhash64(F.lit("quality sample"), key), F.lit(scale)) < int(scale * min(1.0, sample / max(1, known)))
     rows = stats.join(one.where(draw), key).select(key, "_y", "stats").collect()
     if not rows:
-        raise ValueError("no labelled document has statistics")
+        return Trees(np.zeros((0, 1), np.int64), np.zeros((0, 1)), np.zeros((0, 2)), 0.0)
     rows.sort(key=lambda r: (r[0], r.stats))
     return fit_trees(np.array([r.stats for r in rows], float), np.array([r["_y"] for r in rows], float))
 
