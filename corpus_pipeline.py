@@ -23,7 +23,7 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language can be told; texts without any letter go."""
     found = language.identify_languages(docs, language.train_language_model(docs))
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
+    return found.where(~F.col("lang_pred").eqNullSafe(F.lit(language.UNDETERMINED))).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
