@@ -52,6 +52,8 @@ class Encoder:
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
+        # Spark keeps every core busy with a task; only the parts of a long text are worth threads of their own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -65,7 +67,9 @@ class Encoder:
         self.blank = {"\u0120a": "\u0120", "a": ""}.get(split[0][0]) if len(split) == 1 else None
 
     def _tokens(self, text: str, spans: list[tuple[int, int]]) -> list[list[Token]]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "true"
         found = self.tokenizer.encode_batch([text[a:b] for a, b in spans], add_special_tokens=False)
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         return [[(i, s + a, e + a) for i, (s, e) in zip(x.ids, x.offsets)] for x, (a, _) in zip(found, spans)]
 
     def _join(self, text: str, left: list[Token], right: list[Token], first: int, cut: int, end: int) -> list[Token]:
@@ -118,18 +122,25 @@ class Encoder:
 
     def _encode_missing(self, pieces: set[str], held: dict[str, bytes]) -> None:
         before = " " if held is self.held else ""
-        made, rest = {}, []
+        plain, made, rest = [], {}, []
         for p in pieces:
             if len(p) >= _LONG:
                 held[p] = array("I", self.concatenated(before + p)).tobytes()
-            elif self.blank is not None and "".join(parts := _PARTS.findall(p)) == p and not any(x in p for x in self.special):
+            elif self.blank is None:
+                rest.append(p)
+            elif p.isalpha():
+                plain.append(p)
+            elif p[-1] in ",." and p[:-1].isalpha():
+                made[p] = (p[:-1], p[-1])
+            elif "".join(parts := _PARTS.findall(p)) == p and not any(x in p for x in self.special):
                 made[p] = parts
             else:
                 rest.append(p)
         self._encode_any(rest, held)
-        for own, blank, needed in ((held, self.blank if before else "", {x[0] for x in made.values() if x}),
+        self._encode_words(plain, held, self.blank if before else "")
+        for own, blank, needed in ((held, self.blank if before else "", {x[0] for x in made.values()}),
                                    (self.bare, "", {y for x in made.values() for y in x[1:]})):
-            new = [x for x in needed if x not in own]
+            new = needed - own.keys()
             self._encode_words([x for x in new if x.isalpha()], own, blank)
             self._encode_any([x for x in new if not x.isalpha()], own)
         for p, parts in made.items():
