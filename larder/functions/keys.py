@@ -83,24 +83,24 @@ def word_tokens(c: str | Column) -> Column:
     return F.transform(runs, lambda t: F.lower(t))
 
 
-# Amounts are summed exactly as decimals with 12 fractional digits; larger
-# magnitudes than this (or NaN and infinities) fall back to a double mean.
-EXACT_SUM_TYPE = "decimal(38,12)"
-EXACT_SUM_LIMIT = 1e20
+def exact_part(c: str | Column) -> Column:
+    """The part of a value that decimals with 12 fractional digits hold; NULL for NaN and from 1e15 up."""
+    x = _col(c)
+    return F.when(F.abs(x) < 1e15, x.cast("decimal(38,12)"))
+
+
+def inexact_part(c: str | Column) -> Column:
+    """What :func:`exact_part` leaves of a value: a tiny rest, or all of it."""
+    x = _col(c)
+    return x - F.coalesce(exact_part(x).cast("double"), F.lit(0.0))
 
 
 def stable_mean(c: str | Column) -> Column:
     """Mean of non-NULL values that does not depend on the order rows are added in.
 
     A plain double ``avg`` can differ in its last bit between runs, because
-    partial sums meet in whatever order tasks finish.  Finite values are
-    summed exactly as decimals and divided once; a group holding NaN or an
-    infinity keeps the double mean, which for those values is the same in
-    any order.
+    partial sums meet in whatever order tasks finish.  So values are summed
+    exactly as decimals, and only what a decimal can't hold is summed as doubles.
     """
     x = _col(c)
-    finite = x.isNotNull() & (F.abs(x) < EXACT_SUM_LIMIT)
-    exact_sum = F.sum(F.when(finite, x.cast(EXACT_SUM_TYPE))).cast("double")
-    others = F.count(F.when(x.isNotNull() & ~finite, 1))
-    return F.when(others > 0, F.avg(x)).otherwise(exact_sum / F.count(x))
-
+    return (F.coalesce(F.sum(exact_part(x)).cast("double"), F.lit(0.0)) + F.sum(inexact_part(x))) / F.count(x)

@@ -41,8 +41,8 @@ def amount_limit_quarantine(spark: SparkSession, base: str, output_dir: str | No
     out = output_dir or work_dir(spark, "amount_limit_quarantine")
     flagged = flagged_measurements(spark, base).select(
         "id", "fdc_id", "nutrient_id", "amount", "unit_name", "release_date", "keep_row")
-    flagged.write.mode("overwrite").partitionBy("keep_row", "release_date").parquet(out)
-    landed = spark.read.parquet(out)
+    flagged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("keep_row", "release_date").parquet(out)
+    landed = spark.read.schema(flagged.schema).parquet(out)
     return landed.where(~F.col("keep_row")).select("id", "fdc_id", "nutrient_id", "amount", "unit_name",
                                                    "release_date")
 
@@ -59,7 +59,8 @@ def food_key_quarantine(spark: SparkSession, base: str, output_dir: str | None =
     for name in ("food", "branded_food"):
         df = read_table(spark, base, name).withColumn("_key", food_key("fdc_id"))
         clean = df.where(F.col("_key").isNotNull()).withColumn("fdc_id", F.col("_key")).drop("_key")
-        clean.write.mode("overwrite").partitionBy("release_date").parquet(f"{out}/clean/{name}")
+        clean.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("release_date") \
+            .parquet(f"{out}/clean/{name}")
         rejected = df.where(F.col("_key").isNull()).drop("_key")
         rejected.write.mode("overwrite").parquet(f"{out}/quarantine/{name}")
     parts = [
@@ -80,7 +81,7 @@ def food_nutrient_dedup(spark: SparkSession, base: str, output_dir: str | None =
     """
     out = output_dir or work_dir(spark, "food_nutrient_dedup")
     read_table(spark, base, "food_nutrient").dropDuplicates() \
-        .write.mode("overwrite").partitionBy("release_date").parquet(out)
+        .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("release_date").parquet(out)
     return spark.read.schema(schemas.FOOD_NUTRIENT).parquet(out).select(*schemas.FOOD_NUTRIENT.fieldNames())
 
 

@@ -16,7 +16,7 @@ from larder.plans.profile import report_order
 from larder.session import work_dir
 from larder.sinks.landing import land_tables
 from larder.sinks.report import write_report
-from larder.sources.tables import read_table, release_rows
+from larder.sources.tables import read_table, release_rows, table_path
 
 FOOD_ATTRIBUTES = ["data_type", "description", "food_category_id", "publication_date"]
 
@@ -213,7 +213,7 @@ def release_snapshot_land(spark: SparkSession, base: str, lake_dir: str | None =
     lake = lake_dir or work_dir(spark, "lake")
     land_tables(spark, base, lake, schemas.RELEASE_TABLES)
     parts = [
-        spark.read.schema(schemas.TABLES[name]).parquet(f"{lake}/{name}")
+        spark.read.schema(schemas.TABLES[name]).parquet(table_path(lake, name))
         .groupBy("release_date").agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(name).alias("table_name"), "release_date", "row_count")
         for name in schemas.RELEASE_TABLES
@@ -239,7 +239,7 @@ def release_report_refresh(spark: SparkSession, base: str, run_date: str | dt.da
     land_tables(spark, base, lake, ("nutrient", "food_category"))
 
     def landed(name):
-        return spark.read.schema(schemas.TABLES[name]).parquet(f"{lake}/{name}")
+        return spark.read.schema(schemas.TABLES[name]).parquet(table_path(lake, name))
 
     profile = nutrient_profile_frame(landed("food_nutrient"), landed("nutrient"), landed("food"),
                                      landed("branded_food"), d)

@@ -8,11 +8,11 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from larder import schemas
-from larder.sources.tables import read_table
+from larder.sources.tables import read_table, table_path
 
 
 def land_tables(spark: SparkSession, base: str, lake: str, names, release: dt.date | None = None) -> None:
-    """Copy tables from ``base`` into ``lake/<name>``, raw and complete.
+    """Copy tables from ``base`` into the folder ``lake``, raw and complete, where ``read_table`` finds them.
 
     Dated tables are partitioned by ``release_date`` and written with dynamic
     partition overwrite: landing a release again replaces exactly its
@@ -22,7 +22,7 @@ def land_tables(spark: SparkSession, base: str, lake: str, names, release: dt.da
     """
     for name in names:
         df = read_table(spark, base, name)
-        target = f"{lake.rstrip('/')}/{name}"
+        target = table_path(lake, name)
         if "release_date" in schemas.TABLES[name].fieldNames():
             if release is not None:
                 df = df.where(F.col("release_date") == F.lit(release))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,17 +56,11 @@ def plain_decimal(x: Column) -> Column:
     return F.when(s.rlike(sci), plain).otherwise(s)
 
 
-# Rows per report file; a report is an aggregate, so it normally fits one file.
-REPORT_ROWS_PER_FILE = 1_000_000
-
-
-def write_report(positioned: DataFrame, path: str, rows_per_file: int = REPORT_ROWS_PER_FILE) -> None:
+def write_report(positioned: DataFrame, path: str) -> None:
     """Write a positioned profile as CSV with the report's header, rows in position order.
 
-    ``positioned`` has ``position`` plus the profile columns.  A report is an
-    aggregate (names times categories), so it is normally one file; a larger
-    one is split into range-partitioned files in position order, each with the
-    header line, which readers skip.
+    ``positioned`` has ``position`` plus the profile columns.  Files hold ranges of positions in order,
+    each with the header line, which readers skip; adaptive execution merges a small report into one.
     """
     header = schemas.REPORT_HEADER
     out = positioned.select(
@@ -79,9 +71,8 @@ def write_report(positioned: DataFrame, path: str, rows_per_file: int = REPORT_R
         plain_decimal(F.col("avg_amount")).alias(header[4]),
         F.col("unit_name").alias(header[5]),
     )
-    files = max(1, math.ceil(positioned.count() / rows_per_file))
-    spread = out.repartition(1) if files == 1 else out.repartitionByRange(files, F.col(header[0]))
-    spread.sortWithinPartitions(header[0]).write.mode("overwrite").options(**REPORT_CSV_OPTIONS).csv(path)
+    out.repartitionByRange(F.col(header[0])).sortWithinPartitions(header[0]) \
+        .write.mode("overwrite").options(**REPORT_CSV_OPTIONS).csv(path)
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,7 +55,8 @@ def read_chunk_prefix(spark: SparkSession, prefix: str, schema: T.StructType) ->
     """
     return (spark.read.schema(schema).options(**CHUNK_CSV_OPTIONS)
             .option("mode", "FAILFAST").option("multiLine", "true")
-            .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
+            .option("nullValue", "\u0001")  # keeps empty text apart from a missing field
+            .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.{csv,csv.gz}")
             .csv(prefix))
 
 
@@ -105,7 +107,9 @@ def latest_commit(spark: SparkSession, warehouse: str, table: str) -> str | None
     """The newest committed load id that contains ``table``, or None."""
     try:
         commits = spark.read.schema(COMMITS).json(f"{warehouse}/_commits")
-    except Exception:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     row = (commits.where(F.array_contains("tables", table))
            .agg(F.max(F.struct("committed_at", "load_id")).alias("c")).first())

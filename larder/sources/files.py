@@ -17,15 +17,20 @@ CSV_OPTIONS = {
 }
 
 
+# With a null marker that no text holds, a missing field (nothing between commas) stays apart from empty
+# text (a pair of quotes).
+READ_CSV_OPTIONS = CSV_OPTIONS | {"nullValue": "\u0001"}
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, strict: bool = True) -> DataFrame:
     """CSV with a header, bound to a declared schema (no inference pass over the data)."""
-    return (spark.read.schema(schema).options(**CSV_OPTIONS)
+    return (spark.read.schema(schema).options(**READ_CSV_OPTIONS)
             .option("mode", "FAILFAST" if strict else "PERMISSIVE").csv(path))
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """CSV with a header and types inferred from the values (one extra pass over the data)."""
-    return spark.read.options(**CSV_OPTIONS).option("inferSchema", "true").csv(path)
+    return spark.read.options(**READ_CSV_OPTIONS).option("inferSchema", "true").csv(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -16,7 +16,7 @@ def headerless_fields(text: str | Column, n_fields: int = 5) -> Column:
     schema = ", ".join(f"_c{i} STRING" for i in range(n_fields))
     c = F.col(text) if isinstance(text, str) else text
     return F.from_csv(c, schema, {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-                                  "mode": "PERMISSIVE"})
+                                  "escape": '"', "mode": "PERMISSIVE"})
 
 
 def csv_scan_headerless_frame(lines: DataFrame) -> DataFrame:

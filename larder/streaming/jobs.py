@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from larder import schemas
-from larder.functions.keys import EXACT_SUM_LIMIT, EXACT_SUM_TYPE, keep_amount
+from larder.functions.keys import exact_part, inexact_part, keep_amount
 from larder.operators.api import BODY, parsed
 from larder.operators.matching import food_catalog, match_nutrients
 from larder.operators.profile import attach_units
@@ -244,12 +244,9 @@ def incremental_profile_stream(spark: SparkSession, source: str, static_base: st
     facts = release_rows(stream_table(spark, source, "food_nutrient", max_files_per_trigger), release)
     matched = match_nutrients(facts.select("fdc_id", "nutrient_id", "amount"), nutrient)
     rows = matched.where(keep_amount("amount", "unit_name")).join(catalog, "fdc_id")
-    amount = F.col("amount")
-    finite = amount.isNotNull() & (F.abs(amount) < EXACT_SUM_LIMIT)
     state = rows.groupBy("name", "branded_food_category").agg(
         F.count(F.lit(1)).alias("sample_size"), F.count("amount").alias("_n"),
-        F.sum(F.when(finite, amount.cast(EXACT_SUM_TYPE))).alias("_exact"),
-        F.count(F.when(amount.isNotNull() & ~finite, 1)).alias("_others"), F.sum("amount").alias("_sum"))
+        F.sum(exact_part("amount")).alias("_exact"), F.sum(inexact_part("amount")).alias("_rest"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         _write_epoch(batch, sink, batch_id)
@@ -272,8 +269,7 @@ def nutrient_profile_incremental(spark: SparkSession, base: str, release: dt.dat
     d = resolve_release(read_table(spark, base, "food_nutrient"), release)
     incremental_profile_stream(spark, source or base, base, d, sink, checkpoint or f"{root}/checkpoint",
                                max_files_per_trigger)
-    mean = F.when(F.col("_others") > 0, F.col("_sum") / F.col("_n")).otherwise(
-        F.col("_exact").cast("double") / F.col("_n"))
+    mean = (F.coalesce(F.col("_exact").cast("double"), F.lit(0.0)) + F.col("_rest")) / F.col("_n")
     summary = latest_versions(spark, sink, ["name", "branded_food_category"]).select(
         "name", "branded_food_category", "sample_size", F.when(F.col("_n") > 0, mean).alias("avg_amount"))
     return attach_units(summary, read_table(spark, base, "nutrient"))

@@ -115,3 +115,10 @@ def test_connected_components_match_union_find(spark):
     df = spark.createDataFrame(edges, "node INT, link STRING")
     got = {r.node: r.component for r in connected_components(df, "node", "link").collect()}
     assert got == expected
+
+
+def test_connected_components_follow_a_long_chain(spark):
+    chain = [(n, f"code{n + k}") for n in range(300) for k in (0, 1)]
+    df = spark.createDataFrame(chain + [(1000, "alone"), (1001, None)], "node INT, link STRING")
+    got = {r.node: r.component for r in connected_components(df.where("link is not null"), "node", "link").collect()}
+    assert got == {n: 0 for n in range(300)} | {1000: 1000}

@@ -129,12 +129,17 @@ def test_all_releases_agrees_with_single_release(spark, release, scratch):
         assert sorted(map(tuple, part)) == sorted(map(tuple, one))
 
 
-def test_large_report_splits_into_ordered_files(spark, release, scratch):
+def test_report_of_several_files_is_in_order(spark, release, scratch):
     from larder.operators.ordering import with_position
     from larder.sinks.report import write_report
 
     positioned = with_position(profile.profile_for_release(spark, release), profile.report_order())
-    write_report(positioned, scratch + "/split", rows_per_file=3)
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        write_report(positioned, scratch + "/split")
+    finally:
+        spark.conf.unset(merging)
     files = sorted(f for f in os.listdir(scratch + "/split") if f.endswith(".csv"))
     assert len(files) >= 2
     for f in files:

@@ -24,7 +24,7 @@ def test_refresh_twice_gives_the_same_rows_and_tables(spark, data_root, scratch)
     second = releases.release_report_refresh(spark, base, "2022-04-28", lake_dir=scratch + "/lake",
                                              report_dir=scratch + "/r2").collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, second))
-    landed = spark.read.parquet(scratch + "/lake/food_nutrient")
+    landed = spark.read.parquet(scratch + "/lake/food_nutrient.parquet")
     source = read_table(spark, base, "food_nutrient").where(F.col("release_date") == "2022-04-28")
     assert landed.count() == source.count()
     assert [r[0].isoformat() for r in landed.select("release_date").distinct().collect()] == ["2022-04-28"]
@@ -36,7 +36,7 @@ def test_snapshot_land_rerun_is_idempotent(spark, data_root, scratch):
     b = releases.release_snapshot_land(spark, base, scratch + "/lake").collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
     raw = spark.read.parquet(f"{base}/food.parquet")
-    assert spark.read.parquet(scratch + "/lake/food").count() == raw.count()
+    assert spark.read.parquet(scratch + "/lake/food.parquet").count() == raw.count()
 
 
 def test_snapshot_upsert_is_idempotent_and_order_free(spark, data_root):

@@ -16,14 +16,14 @@ def test_landing_twice_gives_no_duplicates_and_keeps_other_releases(spark, data_
     base = f"{data_root}/sf0.001"
     lake = scratch + "/lake"
     land_tables(spark, base, lake, ("food",))
-    before = spark.read.parquet(f"{lake}/food").groupBy("release_date").count().collect()
+    before = spark.read.parquet(f"{lake}/food.parquet").groupBy("release_date").count().collect()
     d = max(r.release_date for r in before)
     land_tables(spark, base, lake, ("food",), release=d)
     land_tables(spark, base, lake, ("food",), release=d)
-    after = spark.read.parquet(f"{lake}/food").groupBy("release_date").count().collect()
+    after = spark.read.parquet(f"{lake}/food.parquet").groupBy("release_date").count().collect()
     assert sorted(map(tuple, before)) == sorted(map(tuple, after))
     src = spark.read.parquet(f"{base}/food.parquet").count()
-    assert spark.read.parquet(f"{lake}/food").count() == src
+    assert spark.read.parquet(f"{lake}/food.parquet").count() == src
 
 
 def test_id_range_chunks(spark):
@@ -91,3 +91,23 @@ def test_release_discover_ranges(spark, data_root):
     assert rows[0][1].endswith("_2022-04-28.zip") and rows[0][2].endswith("_Central_csv_2022-04-28")
     assert release_discover(spark, base, "2022-04-30", "2022-04-25").count() == 0
     assert release_discover(spark, base, "2021-10-28", "2021-10-28").count() == 1
+
+
+def test_empty_text_stays_apart_from_missing_text(spark, scratch):
+    warehouse = scratch + "/wh"
+    rows = _food_rows(spark, [(1, "", None, "", "Cat", None, "US", 1.5, "g")])
+    write_chunked_csv(rows, scratch + "/csv")
+    got = load_prefix_table(spark, scratch + "/csv", schemas.WAREHOUSE_FOOD, warehouse, "food").collect()
+    assert [tuple(r) for r in got] == [(1, "", None, "", "Cat", None, "US", 1.5, "g")]
+
+
+def test_jobs_read_the_landed_tables_and_prune_releases(spark, data_root, scratch, capsys):
+    from larder.plans.profile import nutrient_profile
+    from larder.sources.tables import latest_release, read_table, release_rows
+
+    base, lake = f"{data_root}/sf0.001", scratch + "/lake"
+    land_tables(spark, base, lake, ("food", "branded_food", "food_nutrient", "nutrient"))
+    assert sorted(map(repr, nutrient_profile(spark, lake).collect())) == sorted(map(repr, nutrient_profile(spark, base).collect()))
+    measured = read_table(spark, lake, "food_nutrient")
+    release_rows(measured, latest_release(measured)).explain("formatted")
+    assert "release_date" in capsys.readouterr().out.split("PartitionFilters")[1].split("\n")[0]

@@ -111,3 +111,11 @@ def test_rebalance_and_limit(spark, data_root):
     rows = catalog.limit_rows(spark, base).collect()
     food = [tuple(r) for r in spark.read.parquet(f"{base}/food.parquet").collect()]
     assert len(rows) == 10 and all(tuple(r) in food for r in rows)
+
+
+def test_headerless_fields_honour_doubled_quotes_and_plain_backslashes(spark):
+    from larder.sources.text import csv_scan_headerless_frame
+
+    lines = ['1,"say ""hi"" x",b,c,5', '2,"a\\",b,c,5']
+    got = csv_scan_headerless_frame(spark.createDataFrame([(x,) for x in lines], "text STRING")).collect()
+    assert [tuple(r)[:3] for r in got] == [("1", 'say "hi" x', "b"), ("2", "a\\", "b")]
