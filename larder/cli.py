@@ -42,6 +42,7 @@ JOBS = {
     "top_foods_per_nutrient": measures.top_foods_per_nutrient,
     "nutrient_release_trend": measures.nutrient_release_trend,
     "category_outlier_foods": measures.category_outlier_foods,
+    "serving_nutrient_facts": measures.serving_nutrient_facts,
     "brand_owner_catalog": catalog.brand_owner_catalog,
     "market_country_summary": catalog.market_country_summary,
     "serving_size_by_unit": catalog.serving_size_by_unit,
@@ -61,8 +62,10 @@ JOBS = {
     "release_discover": releases.release_discover,
     "release_snapshot_land": releases.release_snapshot_land,
     "release_report_refresh": releases.release_report_refresh,
+    "release_range_refresh": releases.release_range_refresh,
     "fetch_status_summary": api.fetch_status_summary,
     "chunk_coverage_check": api.chunk_coverage_check,
+    "chunk_fetch_plan": api.chunk_fetch_plan,
     "payload_nutrients": api.payload_nutrients,
     "api_to_warehouse": api.api_to_warehouse,
     "api_dump_reconcile": api.api_dump_reconcile,

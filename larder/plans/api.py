@@ -49,6 +49,33 @@ def chunk_coverage_check(spark: SparkSession, base: str) -> DataFrame:
                       "ids_requested", "ids_usable", "ids_repeated", "ids_outside")
 
 
+def chunk_fetch_plan(spark: SparkSession, base: str, start: int | None = None, end: int | None = None,
+                     step: int = 25) -> DataFrame:
+    """Id chunks still to be fetched: those with foods of the latest release that have no usable record.
+
+    Chunks of ``step`` ids run from ``start`` to ``end`` (by default the least and the greatest listed
+    food).  ``listed`` and ``missing`` count a chunk's foods and those without a record; ``never_asked``
+    marks chunks of which no id was ever requested.
+    """
+    food = read_table(spark, base, "food")
+    listed = keyed(release_rows(food, latest_release(food))).select(F.col("fdc_id").cast("long").alias("id"))
+    if start is None or end is None:
+        least, greatest = listed.agg(F.min("id"), F.max("id")).first()
+        start, end = least if start is None else start, greatest if end is None else end
+    asked = parsed(read_table(spark, base, "api_payload")).select(
+        F.col("fdc_id").alias("id"), F.lit(False).alias("listed"), F.lit(True).alias("asked"), F.col("usable").alias("fetched"))
+    ids = listed.select("id", F.lit(True).alias("listed"), F.lit(False).alias("asked"), F.lit(False).alias("fetched")) \
+        .unionByName(asked).where(F.col("id").between(F.lit(start), F.lit(end))) \
+        .groupBy("id").agg(*[F.max(c).alias(c) for c in ("listed", "asked", "fetched")])
+    first = F.col("id") - F.pmod(F.col("id") - F.lit(start), F.lit(step))
+    chunks = ids.groupBy(first.cast("long").alias("chunk_start")).agg(
+        F.count_if("listed").alias("listed"), F.count_if(F.col("listed") & ~F.col("fetched")).alias("missing"),
+        (~F.max("asked")).alias("never_asked"))
+    return chunks.where("missing > 0") \
+        .withColumn("chunk_end", F.least(F.col("chunk_start") + (step - 1), F.lit(end)).cast("long")) \
+        .select("chunk_start", "chunk_end", chunk_label().alias("label"), "listed", "missing", "never_asked")
+
+
 def payload_nutrients(spark: SparkSession, base: str) -> DataFrame:
     """One warehouse nutrients row per element of each kept record's nutrient list."""
     return nutrient_rows(latest_usable(read_table(spark, base, "api_payload")))

@@ -247,3 +247,50 @@ def release_report_refresh(spark: SparkSession, base: str, run_date: str | dt.da
     write_report(positioned, report_dir or f"{lake}/reports/release_date={d.isoformat()}")
     return positioned.select("position", "name", "branded_food_category", "sample_size", "avg_amount",
                              "unit_name")
+
+
+def release_range_refresh(spark: SparkSession, base: str, first: str | dt.date = "2022-04-25",
+                          last: str | dt.date | None = None, lake_dir: str | None = None) -> DataFrame:
+    """Scheduled runs for every day from ``first`` to ``last`` (default: the latest release) that has a release.
+
+    Each release is landed and reported by :func:`release_report_refresh`, which replaces only what
+    belongs to its date; so a range can be run again, resumed or split into shorter ones.  Reports lie in
+    ``<lake>/reports/release_date=<day>``.
+    """
+    lake = lake_dir or work_dir(spark, "lake")
+    day = F.col("release_date")
+    wanted = day >= F.lit(str(first)).cast("date")
+    if last is not None:
+        wanted &= day <= F.lit(str(last)).cast("date")
+    # One row per release in the range, however large the releases are.
+    days = sorted(r[0] for r in read_table(spark, base, "food_nutrient").where(wanted).select(day).distinct().collect())
+    out = spark.createDataFrame([], "release_date DATE, position BIGINT, name STRING, branded_food_category STRING, "
+                                    "sample_size BIGINT, avg_amount DOUBLE, unit_name STRING")
+    for d in days:
+        report = release_report_refresh(spark, base, d, lake_dir=lake)
+        out = out.unionByName(report.withColumn("release_date", F.lit(d)))
+    return out
+
+
+def landed_column_summary(spark: SparkSession, lake: str) -> DataFrame:
+    """Per landed table, release and column: rows, filled values and the total length of texts.
+
+    A check that landing lost nothing.  Undated tables have a NULL release; ``text_chars`` is NULL for
+    columns that hold no text.
+    """
+    parts = []
+    for name in (*schemas.RELEASE_TABLES, "nutrient", "food_category"):
+        table = read_table(spark, lake, name)
+        dated = "release_date" in table.columns
+        columns = [f for f in schemas.TABLES[name].fields if f.name != "release_date"]
+        each = F.array(*[F.struct(
+            F.lit(f.name).alias("column_name"), F.count(F.lit(1)).alias("row_count"), F.count(f.name).alias("filled"),
+            (F.coalesce(F.sum(F.char_length(f.name)), F.lit(0)) if f.dataType.typeName() == "string"
+             else F.lit(None)).cast("long").alias("text_chars")) for f in columns])
+        day = F.col("release_date") if dated else F.lit(None).cast("date")
+        parts.append(table.groupBy(day.alias("release_date")).agg(each.alias("_c"))
+                     .select(F.lit(name).alias("table_name"), "release_date", F.inline("_c")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

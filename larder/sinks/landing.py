@@ -1,13 +1,15 @@
-"""Landing dump tables into release-partitioned storage."""
+"""Landing dump tables, from Parquet or from published CSV folders, into release-partitioned storage."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from larder import schemas
+from larder.sources.files import read_csv
 from larder.sources.tables import read_table, table_path
 
 
@@ -22,11 +24,30 @@ def land_tables(spark: SparkSession, base: str, lake: str, names, release: dt.da
     """
     for name in names:
         df = read_table(spark, base, name)
-        target = table_path(lake, name)
+        if release is not None and "release_date" in df.columns:
+            df = df.where(F.col("release_date") == F.lit(release))
+        _land(df, table_path(lake, name))
+
+
+def _land(df: DataFrame, target: str) -> None:
+    if "release_date" in df.columns:
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .partitionBy("release_date").parquet(target))
+    else:
+        df.write.mode("overwrite").parquet(target)
+
+
+def land_csv_tables(spark: SparkSession, folder: str, lake: str, names, release: dt.date | None = None) -> None:
+    """Land the files ``<folder>/<table>.csv`` of a published release, typed by their declared schemas.
+
+    The files have no ``release_date``; dated tables get ``release`` and replace that release only.  A
+    value that doesn't fit its type fails the job instead of becoming NULL.
+    """
+    for name in names:
+        fields = schemas.TABLES[name].fields
+        df = read_csv(spark, f"{folder}/{name}.csv", T.StructType([f for f in fields if f.name != "release_date"]))
         if "release_date" in schemas.TABLES[name].fieldNames():
-            if release is not None:
-                df = df.where(F.col("release_date") == F.lit(release))
-            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy("release_date").parquet(target))
-        else:
-            df.write.mode("overwrite").parquet(target)
+            if release is None:
+                raise ValueError(f"{name} needs the date of its release")
+            df = df.withColumn("release_date", F.lit(release))
+        _land(df, table_path(lake, name))

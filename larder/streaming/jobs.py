@@ -11,13 +11,14 @@ it twice leaves the same table.
 Sinks that must *replace* rows (the current nutrients of a food, the latest
 value of an aggregate) are versioned: every batch writes its new rows under
 its own ``epoch=<batch id>`` partition, overwriting only that partition, and
-readers keep, per key, the rows of the newest version.
+readers keep, per key, the rows of the newest version.  Sinks are read with a
+declared schema; one that no batch has reached yet reads as an empty table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,9 +44,10 @@ def stream_table(spark: SparkSession, source: str, name: str, max_files_per_trig
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isdir(path) or "://" in path:
+    fs, at = _file_system(spark, path)
+    if not fs.isFile(at):
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.option("pathGlobFilter", posixpath.basename(path)).parquet(posixpath.dirname(path))
 
 
 def _start(writer, every: str | None) -> StreamingQuery | None:
@@ -64,11 +66,15 @@ def _start(writer, every: str | None) -> StreamingQuery | None:
     return None
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it names it."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), at
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+    fs, at = _file_system(spark, path)
+    return fs.exists(at)
 
 
 def _write_epoch(batch: DataFrame, sink: str, epoch: int) -> None:
@@ -77,6 +83,12 @@ def _write_epoch(batch: DataFrame, sink: str, epoch: int) -> None:
         .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(sink))
 
 
+def _read_epochs(spark: SparkSession, sink: str, columns: T.StructType) -> DataFrame:
+    """Every batch's rows of a versioned sink, with their ``epoch``."""
+    schema = T.StructType([*columns.fields, T.StructField("epoch", T.LongType())])
+    return spark.read.schema(schema).parquet(sink) if _exists(spark, sink) else spark.createDataFrame([], schema)
+
+
 # Landing measurements -------------------------------------------------------
 
 def land_measurement_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -126,6 +138,15 @@ def food_nutrient_stream_land(spark: SparkSession, base: str, target: str | None
 
 _ELEMENT = BODY["nutrients"].dataType.elementType
 
+_PAYLOAD_SINK = T.StructType([
+    T.StructField("fdc_id", T.IntegerType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("request_id", T.LongType()),
+    T.StructField("rejected", T.BooleanType()),
+    T.StructField("n", _ELEMENT),
+])
+
+
 def normalize_payload_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
                              max_files_per_trigger: int | None = None,
                              every: str | None = None) -> StreamingQuery | None:
@@ -156,12 +177,14 @@ def normalize_payload_stream(spark: SparkSession, source: str, sink: str, checkp
 
 
 def current_payload_nutrients(spark: SparkSession, sink: str) -> DataFrame:
-    """Per food, the nutrient rows of its newest record version (none if that version was rejected)."""
-    rows = spark.read.parquet(sink)
-    newest = rows.groupBy("fdc_id").agg(F.max(F.struct("fetched_at", "request_id")).alias("_v"))
-    cur = rows.join(newest, (rows["fdc_id"] == newest["fdc_id"])
-                    & (rows["fetched_at"] == newest["_v.fetched_at"])
-                    & (rows["request_id"] == newest["_v.request_id"]), "left_semi")
+    """Per food, the nutrient rows of its newest record version (none if that version was rejected).
+
+    A batch holds one version of a food, so of a fetch that was delivered again in a later batch
+    only the last delivery's rows count.
+    """
+    rows = _read_epochs(spark, sink, _PAYLOAD_SINK)
+    newest = rows.groupBy("fdc_id").agg(F.max(F.struct("fetched_at", "request_id", "epoch"))["epoch"].alias("epoch"))
+    cur = rows.join(newest, ["fdc_id", "epoch"], "left_semi")
     kept = cur.where(~F.col("rejected") & F.col("n").isNotNull())
     return kept.select("fdc_id", "n.name", "n.nutrient_id", "n.nutrient_number", "n.amount", "n.unitName")
 
@@ -179,6 +202,13 @@ def payload_stream_normalize(spark: SparkSession, base: str, sink: str | None =
 
 LATENESS = "4 days"
 
+_HOURLY_SINK = T.StructType([
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("fdc_id", T.LongType()),
+    T.StructField("requests", T.LongType()),
+])
+
 
 def hourly_fetch_counts_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
                                max_files_per_trigger: int | None = None,
@@ -206,14 +236,14 @@ def hourly_fetch_counts_stream(spark: SparkSession, source: str, sink: str, chec
 
 def hourly_counts_from_sink(spark: SparkSession, sink: str) -> DataFrame:
     """Requests and distinct ids per hour and status from the newest count of each (hour, status, id)."""
-    per_id = latest_versions(spark, sink, ["window_start", "status", "fdc_id"])
+    per_id = latest_versions(spark, sink, _HOURLY_SINK, ["window_start", "status", "fdc_id"])
     return per_id.groupBy("window_start", "status").agg(
         F.sum("requests").cast("long").alias("requests"), F.count("fdc_id").alias("distinct_ids"))
 
 
-def latest_versions(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
+def latest_versions(spark: SparkSession, sink: str, columns: T.StructType, keys: list[str]) -> DataFrame:
     """Per key, the row written by the newest epoch."""
-    rows = spark.read.parquet(sink)
+    rows = _read_epochs(spark, sink, columns)
     newest = rows.groupBy(*keys).agg(F.max("epoch").alias("_e"))
     cond = [rows[k].eqNullSafe(newest[k]) for k in keys] + [rows["epoch"] == newest["_e"]]
     return rows.join(newest, cond, "left_semi").drop("epoch")
@@ -230,6 +260,21 @@ def fetch_hourly_counts(spark: SparkSession, base: str, sink: str | None = None,
 
 # Incremental nutrient profile -----------------------------------------------
 
+_PROFILE_SINK = T.StructType([
+    T.StructField("name", T.StringType()),
+    T.StructField("branded_food_category", T.StringType()),
+    T.StructField("sample_size", T.LongType()),
+    T.StructField("_n", T.LongType()),
+    T.StructField("_exact", T.DecimalType(38, 12)),
+    T.StructField("_rest", T.DoubleType()),
+])
+
+
+def release_part(path: str, release: dt.date) -> str:
+    """The part of a sink or checkpoint folder that belongs to one release."""
+    return f"{path}/release_date={release}"
+
+
 def incremental_profile_stream(spark: SparkSession, source: str, static_base: str, release: dt.date, sink: str,
                                checkpoint: str, max_files_per_trigger: int | None = None,
                                every: str | None = None) -> StreamingQuery | None:
@@ -237,6 +282,9 @@ def incremental_profile_stream(spark: SparkSession, source: str, static_base: st
 
     The nutrient dimension and the food catalog are static; each batch is
     joined to them and folded into the aggregate state kept in the checkpoint.
+    Every release has its own state, progress and output under ``checkpoint`` and
+    ``sink``, so a newer release never mixes with the one before it and starts with
+    the first file, however many files earlier runs have read.
     """
     nutrient = read_table(spark, static_base, "nutrient")
     catalog = food_catalog(release_rows(read_table(spark, static_base, "food"), release),
@@ -249,10 +297,10 @@ def incremental_profile_stream(spark: SparkSession, source: str, static_base: st
         F.sum(exact_part("amount")).alias("_exact"), F.sum(inexact_part("amount")).alias("_rest"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_epoch(batch, sink, batch_id)
+        _write_epoch(batch, release_part(sink, release), batch_id)
 
     writer = (state.writeStream.outputMode("update").foreachBatch(write)
-              .option("checkpointLocation", checkpoint))
+              .option("checkpointLocation", release_part(checkpoint, release)))
     return _start(writer, every)
 
 
@@ -270,7 +318,7 @@ def nutrient_profile_incremental(spark: SparkSession, base: str, release: dt.dat
     incremental_profile_stream(spark, source or base, base, d, sink, checkpoint or f"{root}/checkpoint",
                                max_files_per_trigger)
     mean = (F.coalesce(F.col("_exact").cast("double"), F.lit(0.0)) + F.col("_rest")) / F.col("_n")
-    summary = latest_versions(spark, sink, ["name", "branded_food_category"]).select(
+    summary = latest_versions(spark, release_part(sink, d), _PROFILE_SINK, ["name", "branded_food_category"]).select(
         "name", "branded_food_category", "sample_size", F.when(F.col("_n") > 0, mean).alias("avg_amount"))
     return attach_units(summary, read_table(spark, base, "nutrient"))
 

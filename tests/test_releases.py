@@ -61,3 +61,21 @@ def test_key_quarantine_writes_clean_integer_tables(spark, data_root, scratch):
     rejected = spark.read.parquet(scratch + "/quarantine/food").count()
     assert clean.count() + rejected == spark.read.parquet(f"{base}/food.parquet").count()
     assert bad.where(F.col("source") == "food").agg(F.sum("bad_rows")).first()[0] == rejected
+
+
+def test_range_refresh_equals_single_runs_and_can_be_split(spark, data_root, scratch):
+    base, lake = f"{data_root}/sf0.001", scratch + "/lake"
+    whole = releases.release_range_refresh(spark, base).collect()
+    days = sorted({r.release_date for r in whole})
+    assert len(days) > 1
+    parts = releases.release_range_refresh(spark, base, days[1], lake_dir=lake).collect()
+    parts += releases.release_range_refresh(spark, base, "2022-04-25", days[0], lake_dir=lake).collect()
+    assert sorted(map(repr, whole)) == sorted(map(repr, parts))
+    assert sorted(os.listdir(lake + "/reports")) == [f"release_date={d}" for d in days]
+    single = releases.release_report_refresh(spark, base, days[0]).collect()
+    assert sorted(repr(tuple(r)) for r in single) == sorted(repr(tuple(r)[1:]) for r in whole if r.release_date == days[0])
+
+
+def test_range_without_days_writes_nothing(spark, data_root, scratch):
+    out = releases.release_range_refresh(spark, f"{data_root}/sf0.001", "2022-05-01", "2022-04-01", lake_dir=scratch + "/lake")
+    assert out.count() == 0 and not os.path.exists(scratch + "/lake")

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import glob
+import json
 import os
 
 from pyspark.sql import functions as F
 
+from larder import schemas
 from larder.plans import api, profile, quality
 from larder.streaming import jobs
 
@@ -89,7 +93,7 @@ def test_incremental_profile_equals_batch_profile(spark, data_root, scratch):
     assert first > 0
     _arrive(spark, base, "food_nutrient", src, F.col("id") % 2 == 1)
     jobs.nutrient_profile_incremental(spark, base, sink=sink, checkpoint=cp, max_files_per_trigger=1, source=src)
-    _forget_last_commit(cp)
+    _forget_last_commit(glob.glob(cp + "/release_date=*")[0])
     got = jobs.nutrient_profile_incremental(spark, base, sink=sink, checkpoint=cp, max_files_per_trigger=1,
                                             source=src).collect()
     expected = profile.nutrient_profile(spark, base, report_dir=scratch + "/report").collect()
@@ -110,3 +114,39 @@ def test_continuous_landing_picks_up_new_files(spark, data_root, scratch):
     got = spark.read.parquet(target).select(*quality.schemas.FOOD_NUTRIENT.fieldNames()).collect()
     expected = quality.food_nutrient_dedup(spark, base, scratch + "/dedup").collect()
     assert same_rows(got, expected)
+
+
+def _table(spark, folder, name, rows):
+    """Write made-up rows, given as dicts, as table ``name``; columns that they leave out are NULL."""
+    schema = schemas.TABLES[name]
+    spark.createDataFrame([tuple(r.get(c) for c in schema.fieldNames()) for r in rows], schema) \
+        .write.mode("append").parquet(f"{folder}/{name}.parquet")
+
+
+def test_incremental_profile_keeps_releases_apart(spark, scratch):
+    """Both releases are made up for the test; the newer one arrives between two runs."""
+    src, sink, cp = scratch + "/src", scratch + "/sink", scratch + "/cp"
+    old, new = dt.date(2030, 1, 1), dt.date(2030, 7, 1)
+    _table(spark, src, "nutrient", [{"id": 1, "name": "Fibre", "unit_name": "G", "nutrient_nbr": 291.0}])
+    for day, amount in ((old, 10.0), (new, 20.0)):
+        _table(spark, src, "food", [{"fdc_id": "7", "release_date": day}])
+        _table(spark, src, "branded_food", [{"fdc_id": "7", "branded_food_category": "Bread", "release_date": day}])
+        _table(spark, src, "food_nutrient", [{"id": 1, "fdc_id": 7, "nutrient_id": 291, "amount": amount, "release_date": day}])
+        got = jobs.nutrient_profile_incremental(spark, src, sink=sink, checkpoint=cp).collect()
+        assert [tuple(r) for r in got] == [("Fibre", "Bread", 1, amount, "G")]
+
+
+def test_payload_stream_ignores_a_fetch_delivered_again(spark, scratch):
+    """The fetch is made up for the test."""
+    src, sink, cp = scratch + "/src", scratch + "/sink", scratch + "/cp"
+    body = {"fdc_id": 7, "nutrients": [{"name": "Fibre", "nutrient_id": 291, "amount": 1.5, "unitName": "G"}]}
+    fetch = {"request_id": 1, "fdc_id": 7, "fetched_at": dt.datetime(2030, 1, 1), "status": 200, "payload": json.dumps(body)}
+    for _ in range(2):
+        _table(spark, src, "api_payload", [fetch])
+        jobs.normalize_payload_stream(spark, src, sink, cp)
+        assert [tuple(r) for r in jobs.current_payload_nutrients(spark, sink).collect()] == [(7, "Fibre", 291, None, 1.5, "G")]
+
+
+def test_sink_that_no_batch_has_reached_is_empty(spark, scratch):
+    assert jobs.current_payload_nutrients(spark, scratch + "/none").count() == 0
+    assert jobs.hourly_counts_from_sink(spark, scratch + "/none").count() == 0
