@@ -24,7 +24,7 @@ from larder.llm.texts import read_documents, slices
 
 _LONG = 8192  # characters from which a piece without a safe cut is encoded in parts
 _LEAF = 2048
-_HELD = 1_000_000  # pieces whose ids a task remembers
+_HELD = 400_000  # pieces whose ids a task remembers
 _CUT = re.compile(r" (?<=\S )(?=\S)")
 
 #: Letters, ASCII marks and single line breaks, which split patterns keep apart; digits and apostrophes are left out.
@@ -174,12 +174,10 @@ def encode_documents(docs: DataFrame, definition: str, text: str = "text", decod
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = Encoder(shared.value)
         for batch in batches:
-            ids: list[bytes] = []
-            decoded: list[str | None] = []
             for s in slices(batch):
-                ids += encoder.encode(batch.iloc[s].tolist())
-                decoded += encoder.decode(ids[s]) if decode else [None] * (s.stop - s.start)
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(decoded, dtype=object)})
+                ids = encoder.encode(batch.iloc[s].tolist())
+                decoded = encoder.decode(ids) if decode else [None] * len(ids)
+                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(decoded, dtype=object)})
 
     out = docs.drop("ids", "n_tokens", "decoded").withColumn("_found", run(F.coalesce(F.col(text), F.lit(""))))
     out = out.withColumn("ids", F.col("_found.ids")).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))

@@ -33,7 +33,7 @@ def words(text: bytes) -> list[bytes]:
     return text.lower().split()
 
 
-def slices(texts: Sequence[bytes], limit: int = 4_000_000) -> Iterator[slice]:
+def slices(texts: Sequence[bytes], limit: int = 1_000_000) -> Iterator[slice]:
     """Cuts a batch into runs of whole texts of about ``limit`` bytes, to bound what is held at once."""
     start = size = 0
     for i, t in enumerate(texts):
