@@ -43,8 +43,8 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with their token ids."""
-    return bpe.encode_documents(docs, bpe.tokenizer_json("word_bpe_49k.json"))
+    """The documents with their token ids, encoded in the small batches of a written step to bound memory."""
+    return checkpoint(bpe.encode_documents(docs, bpe.tokenizer_json("word_bpe_49k.json")))
 
 
 STAGES = [
