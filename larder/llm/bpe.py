@@ -24,7 +24,7 @@ from larder.llm.texts import read_documents, slices
 
 _LONG = 8192  # characters from which a piece without a safe cut is encoded in parts
 _LEAF = 2048
-_HELD = 400_000  # pieces whose ids a task remembers
+_HELD = 150_000  # pieces whose ids a task remembers
 _CUT = re.compile(r" (?<=\S )(?=\S)")
 
 #: Letters, ASCII marks and single line breaks, which split patterns keep apart; digits and apostrophes are left out.
