@@ -176,6 +176,21 @@ def test_class_model_scores(docs, rows, nothing):
     assert lm.score_texts(docs, lm.train_class_model(nothing, none), none).count() == len(rows)
 
 
+def test_rare_words_take_the_class_of_their_neighbours(spark):
+    """Invented sentences: ``zork`` and ``bork`` are as rare and end alike, but stand in different places."""
+    rng = random.Random(4)
+    nouns, verbs = ["cat", "dog", "cow", "hen"], ["eats", "sees", "has", "wants"]
+    texts = [f"the {rng.choice(nouns)} {rng.choice(verbs)} the {rng.choice(nouns)}" for _ in range(400)]
+    texts += [f"the zork {v} the zork" for v in verbs] + [f"the {n} bork the {n}" for n in nouns + nouns]
+    frame = lambda rows: spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    docs = frame(texts).repartition(3)
+    counts = lm.token_counts(docs)
+    for known_share in (20, 10_000):  # classes are joined, or travel with the model
+        model = lm.train_class_model(docs, counts, classes=4, word_share=50, ending_share=500, known_share=known_share)
+        usual, swapped = (r.score for r in lm.score_texts(frame(["the zork bork the cat", "the bork zork the cat"]), model, counts).orderBy("doc_id").collect())
+        assert usual > swapped + 1
+
+
 def test_languages_and_quality_of_held_out_texts(spark, data_root, docs, rows, nothing):
     base = os.path.join(data_root, "sf0.01")
     truth = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "lang")
