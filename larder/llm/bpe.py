@@ -39,7 +39,7 @@ def tokenizer_json(file: str, folder: str | None = None) -> str:
         return f.read()
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """How byte-level vocabularies spell bytes: printable ones as themselves, the others from U+0100 on."""
     plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = (b for b in range(256) if b not in plain)
@@ -61,7 +61,7 @@ class Encoder:
         self.held: dict[str, bytes] = {}
         self.bare: dict[str, bytes] = {}
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.letters = _byte_letters()
+        self.letters = byte_letters()
         split = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")
         #: What stands for the blank before a word, None when words can't be looked up one by one.
         self.blank = {"\u0120a": "\u0120", "a": ""}.get(split[0][0]) if len(split) == 1 else None

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import Any
 
 import numpy as np
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,11 +35,11 @@ def words(text: bytes) -> list[bytes]:
     return text.lower().split()
 
 
-def slices(texts: Sequence[bytes], limit: int = 1_000_000) -> Iterator[slice]:
-    """Cuts a batch into runs of whole texts of about ``limit`` bytes, to bound what is held at once."""
+def slices(texts: Sequence[bytes], limit: int = 1_000_000, rows: int = 1 << 62) -> Iterator[slice]:
+    """Cuts a batch into runs of at most ``rows`` whole texts of about ``limit`` bytes, to bound what is held at once."""
     start = size = 0
     for i, t in enumerate(texts):
-        if size and size + len(t) > limit:
+        if size and size + len(t) > limit or i - start == rows:
             yield slice(start, i)
             start, size = i, 0
         size += len(t)
@@ -45,6 +47,16 @@ def slices(texts: Sequence[bytes], limit: int = 1_000_000) -> Iterator[slice]:
         yield slice(start, len(texts))
 
 
+def made_once(shared: Broadcast, build: Callable[[Any], Any]) -> Any:
+    """What ``build`` makes of ``shared``, a broadcast list of one entry; made once in each Python worker.
+
+    A worker keeps its broadcasts between tasks, so later tasks find what earlier ones made and have learned.
+    """
+    if len(shared.value) == 1:
+        shared.value.append(build(shared.value[0]))
+    return shared.value[1]
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spreads every bit of 64-bit values over the whole word."""
     x = (x ^ (x >> np.uint64(32))) * _MIX
