@@ -1,7 +1,7 @@
 """BPE encoding and decoding of whole texts with a tokenizers file.
 
 A text is cut at single blanks between two other characters, where no known
-split pattern lets a token cross, and equal pieces are encoded once per task.
+split pattern lets a token cross, and equal pieces are encoded once per worker.
 Long pieces without such a blank are encoded by tree concatenation: halves are
 encoded in parallel, and at each join a growing window is encoded anew until it
 agrees with a token of either side.  Since a BPE encoding is the only sequence
@@ -20,11 +20,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.texts import read_documents, slices
+from larder.llm.texts import made_once, read_documents, slices
 
 _LONG = 8192  # characters from which a piece without a safe cut is encoded in parts
 _LEAF = 2048
-_HELD = 150_000  # pieces whose ids a task remembers
+_HELD = 100_000  # pieces whose ids a worker remembers, besides as many older ones
 _CUT = re.compile(r" (?<=\S )(?=\S)")
 
 #: Letters, ASCII marks and single line breaks, which split patterns keep apart; digits and apostrophes are left out.
@@ -60,6 +60,8 @@ class Encoder:
         #: Ids of pieces that follow a blank, and of those that don't.
         self.held: dict[str, bytes] = {}
         self.bare: dict[str, bytes] = {}
+        #: The pieces that were held before the last time there were too many; those still in use come back.
+        self.older: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.letters = byte_letters()
         split = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")
@@ -150,12 +152,14 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.held) + len(self.bare) > _HELD:
-            self.held.clear()
-            self.bare.clear()
+            self.older = self.held, self.bare
+            self.held, self.bare = {}, {}
         cut = [_CUT.split(text) for text in texts]
         first = [pieces.pop(0) for pieces in cut]
-        self._encode_missing({p for p in first if p and p not in self.bare}, self.bare)
-        self._encode_missing(set().union(*cut) - self.held.keys(), self.held)
+        for pieces, held, older in ((set(first) - {""}, self.bare, self.older[1]), (set().union(*cut), self.held, self.older[0])):
+            missing = pieces - held.keys()
+            held.update({p: older[p] for p in missing & older.keys()})
+            self._encode_missing(missing - older.keys(), held)
         get = self.held.__getitem__
         return [(self.bare[a] if a else b"") + b"".join(map(get, pieces)) for a, pieces in zip(first, cut)]
 
@@ -168,11 +172,11 @@ def encode_documents(docs: DataFrame, definition: str, text: str = "text", decod
 
     NULL counts as an empty text, which has no ids.  Columns of these names in ``docs`` are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = docs.sparkSession.sparkContext.broadcast([definition])
 
     @F.pandas_udf("struct<ids: binary, decoded: string>")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(shared.value)
+        encoder = made_once(shared, Encoder)
         for batch in batches:
             for s in slices(batch):
                 ids = encoder.encode(batch.iloc[s].tolist())

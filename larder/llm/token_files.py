@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.llm.bpe import Encoder, tokenizer_json
-from larder.llm.texts import read_documents, slices
+from larder.llm.texts import made_once, read_documents, slices
 from larder.session import freed_shuffles, work_dir
 
 
@@ -33,12 +33,12 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, end_id: int
     if encoding not in ("dictionary", "delta"):
         raise ValueError(f"unknown encoding: {encoding}")
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(definition)
+    shared = spark.sparkContext.broadcast([definition])
     kind = dict(docs.dtypes)[key]
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        encoder = made_once(shared, Encoder)
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for s in slices(texts):
