@@ -22,55 +22,38 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.bpe import byte_letters, tokenizer_json
+from larder.llm.bpe import Encoder, byte_letters, tokenizer_json
 from larder.llm.texts import made_once, read_documents, slices
 from larder.session import checkpoint
 
 #: A blank that no token of either kind crosses from the left: one between two characters that are not white space.
 _CUT = re.compile(r" (?<=\S )(?=\S)")
 
-_HELD = 150_000  # words whose tokens a worker remembers
 _FAN = 8  # fragments joined at once
 _FREQUENT = 500_000  # pairs of ids whose counts are sent to every task
 
 
 class Aligner:
-    """Tokenises words with a byte-level tokenizers file and a sentencepiece model, and knows the bytes of each id."""
+    """Tokenises texts with a byte-level tokenizers file and a sentencepiece model, and knows the bytes of each id."""
 
     def __init__(self, files: tuple[str, bytes]):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark keeps every core busy with a task
-        self.left, self.right = Tokenizer.from_str(files[0]), SentencePieceProcessor(model_proto=files[1])
-        self.left.no_truncation()
-        self.left.no_padding()
-        self.left.encode_special_tokens = True
+        self.left, self.right = Encoder(files[0], special=False), SentencePieceProcessor(model_proto=files[1])
         letters = {letter: byte for byte, letter in byte_letters().items()}
-        spelled = self.left.get_vocab(with_added_tokens=True)
-        self.left_bytes = {i: bytes(letters.get(c, ord(c) & 255) for c in t) for t, i in spelled.items()}
-        pieces = [(i, self.right.id_to_piece(i)) for i in range(self.right.get_piece_size())]
-        self.right_bytes = {i: bytes([int(p[3:5], 16)]) if self.right.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces}
-        self.left_size, self.right_size = (np.array([len(x[i]) for i in range(max(x) + 1)]) for x in (self.left_bytes, self.right_bytes))
-        #: For each word the ids of both sides, None when one of them loses bytes of it.
-        self.held: dict[str, tuple[bytes, bytes] | None] = {}
-
-    def _learn(self, words: list[str]) -> None:
-        left = self.left.encode_batch([" " + w for w in words], add_special_tokens=False)
-        right = self.right.encode(words, num_threads=1)
-        for word, a, b in zip(words, left, right):
-            whole = b" " + word.encode()
-            exact = b"".join([self.left_bytes[i] for i in a.ids]) == whole == b"".join([self.right_bytes[i] for i in b])
-            self.held[word] = (np.array(a.ids, "<i4").tobytes(), np.array(b, "<i4").tobytes()) if exact else None
-
-    def tokens(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray] | None]:
+        spelled = self.left.tokenizer.get_vocab(with_added_tokens=True)
+        left = {i: bytes(letters.get(c, ord(c) & 255) for c in t) for t, i in spelled.items()}
+        pieces = [self.right.id_to_piece(i) for i in range(self.right.get_piece_size())]
+        self.left_bytes = [left.get(i, b"") for i in range(max(left) + 1)]
+        self.right_bytes = [bytes([int(p[3:5], 16)]) if self.right.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.left_size, self.right_size = (np.array([len(x) for x in side]) for side in (self.left_bytes, self.right_bytes))
+
+    def tokens(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray] | None]:
         """The ids that each side gives a blank and the text, None when one of them loses bytes."""
-        if len(self.held) > _HELD:
-            self.held.clear()
-        cut = [_CUT.split(t) for t in texts]
-        self._learn(list(set().union(*cut) - self.held.keys()))
-        found = [[self.held[w] for w in words] for words in cut]
-        return [None if None in x else tuple(np.frombuffer(b"".join(side), "<i4") for side in zip(*x)) for x in found]
+        for text, a, b in zip(texts, self.left.encode([" " + t for t in texts]), self.right.encode(texts, num_threads=1)):
+            left, right = np.frombuffer(a, "<u4").astype(np.int32), np.array(b, np.int32)
+            spelled = (b"".join(map(side.__getitem__, ids)) for side, ids in ((self.left_bytes, left.tolist()), (self.right_bytes, b)))
+            yield (left, right) if all(x == b" " + text.encode() for x in spelled) else None
 
     def fragments(self, texts: list[str], ranges: list[tuple[int, int]]) -> list[tuple[np.ndarray, ...] | None]:
         """Fragments of the tokens that end within a byte range of a blank and the text.

@@ -1,6 +1,7 @@
 """BPE encoding and decoding of whole texts with a tokenizers file.
 
-A text is cut at single blanks between two other characters, where no known
+Plain byte-level vocabularies go to a library that merges whole texts fast.  For
+others, a text is cut at single blanks between two other characters, where no known
 split pattern lets a token cross, and equal pieces are encoded once per worker.
 Long pieces without such a blank are encoded by tree concatenation: halves are
 encoded in parallel, and at each join a growing window is encoded anew until it
@@ -10,10 +11,12 @@ whose neighbouring tokens all fit each other, the joined sequence is the exact o
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
 from collections.abc import Iterator
+from typing import Any
 
 import numpy as np
 import pandas as pd
@@ -30,6 +33,9 @@ _CUT = re.compile(r" (?<=\S )(?=\S)")
 #: Letters, ASCII marks and single line breaks, which split patterns keep apart; digits and apostrophes are left out.
 _PARTS = re.compile(r"[^\W\d_]+|[!-&(-/:-@\[-^`{-~]+|\n(?=[^\W\d_])")
 
+#: How byte-level tokenizers split texts before merging.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 Token = tuple[int, int, int]  # id, first character, end
 
 
@@ -46,10 +52,36 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+def _ranked(definition: str) -> Any:
+    """The same encoding for a faster library, which encodes whole texts, or None when it can't express it.
+
+    It merges the bytes whose joined id is least, so ids must follow the order of merges; and it takes plain
+    byte-level splitting only, and special tokens that stand for themselves.
+    """
+    import tiktoken
+
+    parts = json.loads(definition)
+    model, vocab = parts["model"], parts["model"].get("vocab")
+    plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+    if parts["normalizer"] or not plain.items() <= (parts["pre_tokenizer"] or {}).items() or model["type"] != "BPE":
+        return None
+    merged = [vocab["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    odd = [t for t in parts["added_tokens"] if t["single_word"] or t["lstrip"] or t["rstrip"] or t["normalized"]]
+    special = {t["content"]: t["id"] for t in parts["added_tokens"]}
+    if odd or merged != list(range(256, 256 + len(merged))) or any(model.get(x) for x in ("dropout", "ignore_merges", "end_of_word_suffix")):
+        return None
+    letters = {letter: byte for byte, letter in byte_letters().items()}
+    ranks = {bytes(letters.get(c, ord(c) & 255) for c in t): i for t, i in vocab.items() if t not in special}
+    return tiktoken.Encoding("ranked", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+
 class Encoder:
-    """Encodes whole texts exactly as ``encode(text, add_special_tokens=False)`` of the tokenizers library does."""
+    """Encodes whole texts exactly as ``encode(text, add_special_tokens=False)`` of the tokenizers library does.
+
+    Unless ``special``, the strings of special tokens are ordinary text.
+    """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, special: bool = True):
         from tokenizers import Tokenizer
 
         # Spark keeps every core busy with a task; only the parts of a long text are worth threads of their own.
@@ -57,6 +89,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.tokenizer.encode_special_tokens = not special
         #: Ids of pieces that follow a blank, and of those that don't.
         self.held: dict[str, bytes] = {}
         self.bare: dict[str, bytes] = {}
@@ -64,6 +97,8 @@ class Encoder:
         self.older: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.letters = byte_letters()
+        self.ranked = _ranked(definition)
+        self.allowed = "all" if special else set()
         split = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")
         #: What stands for the blank before a word, None when words can't be looked up one by one.
         self.blank = {"\u0120a": "\u0120", "a": ""}.get(split[0][0]) if len(split) == 1 else None
@@ -151,6 +186,8 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
+        if self.ranked:
+            return [array("I", self.ranked.encode(text, allowed_special=self.allowed, disallowed_special=())).tobytes() for text in texts]
         if len(self.held) + len(self.bare) > _HELD:
             self.older = self.held, self.bare
             self.held, self.bare = {}, {}
