@@ -1,6 +1,8 @@
 """Run one job from the command line and write its result.
 
     spark-submit larder/cli.py nutrient_profile /data/dump --output /data/out/profile --format parquet
+    spark-submit larder/cli.py nutrient_profile /data/dump --release 2023-04-20
+    spark-submit larder/cli.py land_csv /downloads/release_csv_2023-04-20 --release 2023-04-20 --output /data/dump
     python -m larder.cli --list
 
 The session comes from ``spark-submit`` (or a local one when run with plain
@@ -11,11 +13,13 @@ to ``--output`` (Parquet by default, or CSV with a header).
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
 
 from larder.plans import api, catalog, measures, profile, quality, releases, tutorial
+from larder.sinks.landing import land_csv_release
 from larder.streaming import jobs as streaming
 
 JOBS = {
@@ -33,6 +37,7 @@ JOBS = {
     "table_row_counts": quality.table_row_counts,
     "ingredients_length_violations": quality.ingredients_length_violations,
     "macro_nutrient_pivot": measures.macro_nutrient_pivot,
+    "macro_alike_foods": measures.macro_alike_foods,
     "macro_energy_check": measures.macro_energy_check,
     "energy_unit_consistency": measures.energy_unit_consistency,
     "nutrient_completeness": measures.nutrient_completeness,
@@ -84,23 +89,36 @@ JOBS = {
 }
 
 
+LAND_CSV = "land_csv"
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("tables", nargs="?", help="folder holding <table>.parquet")
     parser.add_argument("--output", help="where to write the result; printed when omitted")
     parser.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    parser.add_argument("--release", help="date of the release that the job takes (default: its own choice, mostly the latest)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list:
         for name, fn in JOBS.items():
             summary = (fn.__doc__ or "").strip().splitlines()
             print(f"{name}: {summary[0] if summary else ''}")
+        print(f"{LAND_CSV}: Land the CSV files of a published release, in the tables folder, as tables under --output.")
         return 0
-    if args.job not in JOBS or not args.tables:
+    if args.job not in (*JOBS, LAND_CSV) or not args.tables:
         parser.error("give a job from --list and the tables folder")
+    if args.job == LAND_CSV:
+        if not args.output:
+            parser.error(f"{LAND_CSV} needs --output")
+        land_csv_release(SparkSession.builder.appName("larder-land-csv").getOrCreate(), args.tables, args.output, args.release)
+        return 0
+    options = {"release": args.release} if args.release else {}
+    if options.keys() - inspect.signature(JOBS[args.job]).parameters.keys():
+        parser.error(f"{args.job} takes no release")
     spark = SparkSession.builder.appName(f"larder-{args.job}").getOrCreate()
-    result = JOBS[args.job](spark, args.tables)
+    result = JOBS[args.job](spark, args.tables, **options)
     if args.output:
         writer = result.write.mode("overwrite")
         if args.format == "csv":

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder import schemas
-from larder.sources.files import read_csv
-from larder.sources.tables import read_table, table_path
+from larder.sources.records import read_csv_by_name
+from larder.sources.tables import path_exists, read_table, table_path
 
 
 def land_tables(spark: SparkSession, base: str, lake: str, names, release: dt.date | None = None) -> None:
@@ -37,17 +37,23 @@ def _land(df: DataFrame, target: str) -> None:
         df.write.mode("overwrite").parquet(target)
 
 
-def land_csv_tables(spark: SparkSession, folder: str, lake: str, names, release: dt.date | None = None) -> None:
+def land_csv_tables(spark: SparkSession, folder: str, lake: str, names, release: dt.date | str | None = None) -> None:
     """Land the files ``<folder>/<table>.csv`` of a published release, typed by their declared schemas.
 
-    The files have no ``release_date``; dated tables get ``release`` and replace that release only.  A
+    Columns are found by name in any order; further ones are ignored.  The files have no ``release_date``; dated tables get ``release`` and replace that release only.  A
     value that doesn't fit its type fails the job instead of becoming NULL.
     """
     for name in names:
         fields = schemas.TABLES[name].fields
-        df = read_csv(spark, f"{folder}/{name}.csv", T.StructType([f for f in fields if f.name != "release_date"]))
+        df = read_csv_by_name(spark, f"{folder}/{name}.csv", T.StructType([f for f in fields if f.name != "release_date"]))
         if "release_date" in schemas.TABLES[name].fieldNames():
             if release is None:
                 raise ValueError(f"{name} needs the date of its release")
-            df = df.withColumn("release_date", F.lit(release))
+            df = df.withColumn("release_date", F.lit(release).cast("date"))
         _land(df, table_path(lake, name))
+
+
+def land_csv_release(spark: SparkSession, folder: str, lake: str, release: str | None = None) -> None:
+    """Land every dump table that has a CSV file in ``folder``; dated tables are skipped without a ``release``."""
+    names = ["nutrient", "food_category"] + (list(schemas.RELEASE_TABLES) if release else [])
+    land_csv_tables(spark, folder, lake, [n for n in names if path_exists(spark, f"{folder}/{n}.csv")], release)

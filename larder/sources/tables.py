@@ -14,6 +14,17 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it names it."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), at
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, at = file_system(spark, path)
+    return fs.exists(at)
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read table ``name`` under ``base`` with its declared schema (no inference)."""
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(base, name))

@@ -31,7 +31,7 @@ from larder.operators.api import BODY, parsed
 from larder.operators.matching import food_catalog, match_nutrients
 from larder.operators.profile import attach_units
 from larder.session import work_dir
-from larder.sources.tables import read_table, release_rows, resolve_release, table_path
+from larder.sources.tables import file_system, path_exists, read_table, release_rows, resolve_release, table_path
 
 
 def stream_table(spark: SparkSession, source: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -44,7 +44,7 @@ def stream_table(spark: SparkSession, source: str, name: str, max_files_per_trig
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    fs, at = _file_system(spark, path)
+    fs, at = file_system(spark, path)
     if not fs.isFile(at):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", posixpath.basename(path)).parquet(posixpath.dirname(path))
@@ -66,17 +66,6 @@ def _start(writer, every: str | None) -> StreamingQuery | None:
     return None
 
 
-def _file_system(spark: SparkSession, path: str):
-    """The Hadoop file system that holds ``path``, and the path as it names it."""
-    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), at
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, at = _file_system(spark, path)
-    return fs.exists(at)
-
-
 def _write_epoch(batch: DataFrame, sink: str, epoch: int) -> None:
     """Write one batch's rows as partition ``epoch=<id>``, replacing that partition only."""
     (batch.withColumn("epoch", F.lit(epoch)).write.mode("overwrite")
@@ -86,7 +75,7 @@ def _write_epoch(batch: DataFrame, sink: str, epoch: int) -> None:
 def _read_epochs(spark: SparkSession, sink: str, columns: T.StructType) -> DataFrame:
     """Every batch's rows of a versioned sink, with their ``epoch``."""
     schema = T.StructType([*columns.fields, T.StructField("epoch", T.LongType())])
-    return spark.read.schema(schema).parquet(sink) if _exists(spark, sink) else spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(sink) if path_exists(spark, sink) else spark.createDataFrame([], schema)
 
 
 # Landing measurements -------------------------------------------------------
@@ -106,7 +95,7 @@ def land_measurement_stream(spark: SparkSession, source: str, target: str, check
 
     def land(batch: DataFrame, batch_id: int) -> None:
         rows = batch.dropDuplicates()
-        if _exists(spark, target):
+        if path_exists(spark, target):
             # Per release in the batch, the id range it covers: one small row per release.
             spans = rows.groupBy("release_date").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).collect()
             if not spans:
