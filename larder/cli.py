@@ -59,6 +59,7 @@ JOBS = {
     "stratified_food_sample": catalog.stratified_food_sample,
     "limit_rows": catalog.limit_rows,
     "publication_lag": catalog.publication_lag,
+    "missing_category_predict": catalog.missing_category_predict,
     "latest_food_snapshot": releases.latest_food_snapshot,
     "food_release_history": releases.food_release_history,
     "release_diff_foods": releases.release_diff_foods,

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.keys import normalized_text, stable_mean, trim_space, word_tokens
+from larder.functions.keys import food_key, normalized_text, stable_mean, trim_space, word_tokens
+from larder.operators.labelling import predict_labels, train_labels
 from larder.operators.matching import keyed
 from larder.operators.similarity import connected_components, minhash_near_pairs
+from larder.session import checkpoint, small_table
 from larder.sources.tables import latest_release, read_table, release_rows
 
 
@@ -134,3 +136,40 @@ def publication_lag(spark: SparkSession, base: str) -> DataFrame:
            .when(t.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$"), F.try_to_date(t, "M/d/yyyy")))
     return food.withColumn("pub_date", pub).withColumn(
         "lag_days", F.datediff("release_date", "pub_date").cast("int"))
+
+
+# What a category may be told from.
+_TRAITS = ("brand_owner", "brand_name", "ingredients", "serving_size_unit", "market_country")
+
+
+def missing_category_predict(spark: SparkSession, base: str) -> DataFrame:
+    """A category for each branded food of the latest release that lists none.
+
+    ``source`` tells whether it is the food's newest earlier category (``history``) or one predicted from its
+    ingredients, owner, brand and serving (``model``).  Categories that differ in case only are one, shown as
+    most foods write it.  Without any categorised food in the release there is nothing to predict from, and only
+    foods with a history are listed.
+    """
+    branded = read_table(spark, base, "branded_food")
+    latest = latest_release(branded)
+    category = F.nullif(trim_space("branded_food_category"), F.lit(""))
+    rows = branded.select(food_key("fdc_id").alias("fdc_id"), category.alias("category"), "release_date", *_TRAITS).where("fdc_id is not null")
+    now = rows.where(F.col("release_date") == F.lit(latest))
+    traits = F.array_compact(F.array(*[F.concat(F.lit(f"{c}: "), normalized_text(F.col(c).cast("string"))) for c in _TRAITS if c != "ingredients"]))
+    tokens = F.concat(traits, F.coalesce(word_tokens("ingredients"), F.array().cast("array<string>")))
+    # Of a food's different rows the least one describes it, which copies don't change.
+    foods = checkpoint(now.groupBy("fdc_id").agg(
+        F.min("category").alias("category"), F.min(F.struct(*_TRAITS)).alias("traits")).select("fdc_id", "category", "traits.*")
+        .select("fdc_id", "category", F.array_distinct(tokens).alias("tokens")))
+    missing = foods.where("category is null")
+    earlier = rows.where((F.col("release_date") < F.lit(latest)) & F.col("category").isNotNull())
+    known = earlier.join(missing, "fdc_id", "left_semi").groupBy("fdc_id", "release_date").agg(F.min("category").alias("category")).groupBy(
+        "fdc_id").agg(F.max_by("category", "release_date").alias("category"))
+    known = checkpoint(known.withColumn("source", F.lit("history")))
+    spelled = foods.groupBy(F.lower("category").alias("label"), "category").count().groupBy("label").agg(
+        F.min(F.struct(-F.col("count"), "category"))["category"].alias("category"))
+    model = train_labels(foods.withColumn("label", F.lower("category")), "fdc_id", "label", "tokens")
+    if model is None:
+        return known
+    guessed = predict_labels(missing.join(known, "fdc_id", "left_anti"), model, "fdc_id", "tokens")
+    return known.unionByName(guessed.join(small_table(spelled), "label").select("fdc_id", "category", F.lit("model").alias("source")))
