@@ -1,18 +1,15 @@
 """Structured Streaming jobs: landing measurements, keeping API nutrients current, hourly fetch
 counts and an incrementally maintained nutrient profile.
 
-Every job reads its table as a stream of files, keeps its progress (and any
-aggregate state) in a checkpoint folder, runs either to completion over what
+Every job reads its table as a stream of files, keeps its progress in a
+checkpoint folder, runs either to completion over what
 has arrived (scheduled runs) or continuously (``every="1 minute"``), and writes through ``foreachBatch``
 into a sink that tolerates replays: a restarted query re-runs at most the
 last, uncommitted batch, and each batch's output is written so that running
 it twice leaves the same table.
 
-Sinks that must *replace* rows (the current nutrients of a food, the latest
-value of an aggregate) are versioned: every batch writes its new rows under
-its own ``epoch=<batch id>`` partition, overwriting only that partition, and
-readers keep, per key, the rows of the newest version.  Sinks are read with a
-declared schema; one that no batch has reached yet reads as an empty table.
+Sinks whose rows later batches replace or add to are described in ``versions``.  One
+that no batch has reached yet reads as an empty table.
 """
 
 from __future__ import annotations
@@ -32,6 +29,7 @@ from larder.operators.matching import food_catalog, match_nutrients
 from larder.operators.profile import attach_units
 from larder.session import work_dir
 from larder.sources.tables import file_system, path_exists, read_table, release_rows, resolve_release, table_path
+from larder.streaming.versions import VersionedSink, newest, totals
 
 
 def stream_table(spark: SparkSession, source: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -66,18 +64,6 @@ def _start(writer, every: str | None) -> StreamingQuery | None:
     return None
 
 
-def _write_epoch(batch: DataFrame, sink: str, epoch: int) -> None:
-    """Write one batch's rows as partition ``epoch=<id>``, replacing that partition only."""
-    (batch.withColumn("epoch", F.lit(epoch)).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(sink))
-
-
-def _read_epochs(spark: SparkSession, sink: str, columns: T.StructType) -> DataFrame:
-    """Every batch's rows of a versioned sink, with their ``epoch``."""
-    schema = T.StructType([*columns.fields, T.StructField("epoch", T.LongType())])
-    return spark.read.schema(schema).parquet(sink) if path_exists(spark, sink) else spark.createDataFrame([], schema)
-
-
 # Landing measurements -------------------------------------------------------
 
 def land_measurement_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -127,18 +113,18 @@ def food_nutrient_stream_land(spark: SparkSession, base: str, target: str | None
 
 _ELEMENT = BODY["nutrients"].dataType.elementType
 
-_PAYLOAD_SINK = T.StructType([
+_PAYLOAD_SINK = VersionedSink(T.StructType([
     T.StructField("fdc_id", T.IntegerType()),
     T.StructField("fetched_at", T.TimestampType()),
     T.StructField("request_id", T.LongType()),
     T.StructField("rejected", T.BooleanType()),
     T.StructField("n", _ELEMENT),
-])
+]), newest("fdc_id", by=("fetched_at", "request_id")))
 
 
 def normalize_payload_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
                              max_files_per_trigger: int | None = None,
-                             every: str | None = None) -> StreamingQuery | None:
+                             every: str | None = None, merge_every: int = 50) -> StreamingQuery | None:
     """Append, per batch, each fetched food's latest usable record of that batch to a versioned sink.
 
     Each record contributes one marker row (its version, and whether it was
@@ -158,7 +144,7 @@ def normalize_payload_stream(spark: SparkSession, source: str, sink: str, checkp
             F.explode(F.concat(F.array(F.lit(None).cast(_ELEMENT)),
                                F.coalesce("body.nutrients", F.array().cast(T.ArrayType(_ELEMENT)))))
             .alias("n"))
-        _write_epoch(elements, sink, batch_id)
+        _PAYLOAD_SINK.write(elements, sink, batch_id, merge_every)
 
     writer = (stream_table(spark, source, "api_payload", max_files_per_trigger)
               .writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
@@ -171,9 +157,7 @@ def current_payload_nutrients(spark: SparkSession, sink: str) -> DataFrame:
     A batch holds one version of a food, so of a fetch that was delivered again in a later batch
     only the last delivery's rows count.
     """
-    rows = _read_epochs(spark, sink, _PAYLOAD_SINK)
-    newest = rows.groupBy("fdc_id").agg(F.max(F.struct("fetched_at", "request_id", "epoch"))["epoch"].alias("epoch"))
-    cur = rows.join(newest, ["fdc_id", "epoch"], "left_semi")
+    cur = _PAYLOAD_SINK.read(spark, sink)
     kept = cur.where(~F.col("rejected") & F.col("n").isNotNull())
     return kept.select("fdc_id", "n.name", "n.nutrient_id", "n.nutrient_number", "n.amount", "n.unitName")
 
@@ -189,55 +173,40 @@ def payload_stream_normalize(spark: SparkSession, base: str, sink: str | None =
 
 # Hourly fetch counts --------------------------------------------------------
 
-LATENESS = "4 days"
-
-_HOURLY_SINK = T.StructType([
+_HOURLY_SINK = VersionedSink(T.StructType([
     T.StructField("window_start", T.TimestampType()),
     T.StructField("status", T.IntegerType()),
     T.StructField("fdc_id", T.LongType()),
     T.StructField("requests", T.LongType()),
-])
+]), totals("window_start", "status", "fdc_id"))
 
 
 def hourly_fetch_counts_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
                                max_files_per_trigger: int | None = None,
-                               every: str | None = None) -> StreamingQuery | None:
-    """Fetches per UTC hour, status and food id, counting rows that arrive up to four days late.
+                               every: str | None = None, merge_every: int = 50) -> StreamingQuery | None:
+    """Fetches per UTC hour, status and food id, however late they arrive.
 
-    The state is keyed by (hour, status, id), so a busy hour spreads over
-    many state partitions instead of holding one set of ids; the per-hour
-    distinct count is taken when the sink is read.  The watermark lets
-    Spark drop an hour's state once no row can still arrive for it.
+    Each batch is counted on its own and the counts are added up when the sink is
+    read, so no state is kept and no fetch comes too late.  Counts are per food id, so a
+    busy hour is spread over many rows and distinct ids can still be told.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_epoch(batch, sink, batch_id)
-
-    counts = (stream_table(spark, source, "api_payload", max_files_per_trigger)
-              .withWatermark("fetched_at", LATENESS)
-              .groupBy(F.window("fetched_at", "1 hour").alias("w"), "status", "fdc_id")
-              .agg(F.count(F.lit(1)).alias("requests"))
-              .select(F.col("w.start").alias("window_start"), "status", "fdc_id", "requests"))
-    writer = (counts.writeStream.outputMode("update").foreachBatch(write)
-              .option("checkpointLocation", checkpoint))
+        counts = batch.groupBy(F.window("fetched_at", "1 hour")["start"].alias("window_start"), "status", "fdc_id").agg(
+            F.count(F.lit(1)).alias("requests"))
+        _HOURLY_SINK.write(counts, sink, batch_id, merge_every)
+
+    writer = (stream_table(spark, source, "api_payload", max_files_per_trigger)
+              .writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
     return _start(writer, every)
 
 
 def hourly_counts_from_sink(spark: SparkSession, sink: str) -> DataFrame:
-    """Requests and distinct ids per hour and status from the newest count of each (hour, status, id)."""
-    per_id = latest_versions(spark, sink, _HOURLY_SINK, ["window_start", "status", "fdc_id"])
-    return per_id.groupBy("window_start", "status").agg(
+    """Requests and distinct ids per hour and status."""
+    return _HOURLY_SINK.read(spark, sink).groupBy("window_start", "status").agg(
         F.sum("requests").cast("long").alias("requests"), F.count("fdc_id").alias("distinct_ids"))
 
 
-def latest_versions(spark: SparkSession, sink: str, columns: T.StructType, keys: list[str]) -> DataFrame:
-    """Per key, the row written by the newest epoch."""
-    rows = _read_epochs(spark, sink, columns)
-    newest = rows.groupBy(*keys).agg(F.max("epoch").alias("_e"))
-    cond = [rows[k].eqNullSafe(newest[k]) for k in keys] + [rows["epoch"] == newest["_e"]]
-    return rows.join(newest, cond, "left_semi").drop("epoch")
-
-
 def fetch_hourly_counts(spark: SparkSession, base: str, sink: str | None = None, checkpoint: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """API fetches per UTC hour and status from the fetch stream, late rows included."""
@@ -249,14 +218,14 @@ def fetch_hourly_counts(spark: SparkSession, base: str, sink: str | None = None,
 
 # Incremental nutrient profile -----------------------------------------------
 
-_PROFILE_SINK = T.StructType([
+_PROFILE_SINK = VersionedSink(T.StructType([
     T.StructField("name", T.StringType()),
     T.StructField("branded_food_category", T.StringType()),
     T.StructField("sample_size", T.LongType()),
     T.StructField("_n", T.LongType()),
     T.StructField("_exact", T.DecimalType(38, 12)),
     T.StructField("_rest", T.DoubleType()),
-])
+]), totals("name", "branded_food_category"))
 
 
 def release_part(path: str, release: dt.date) -> str:
@@ -266,12 +235,12 @@ def release_part(path: str, release: dt.date) -> str:
 
 def incremental_profile_stream(spark: SparkSession, source: str, static_base: str, release: dt.date, sink: str,
                                checkpoint: str, max_files_per_trigger: int | None = None,
-                               every: str | None = None) -> StreamingQuery | None:
+                               every: str | None = None, merge_every: int = 50) -> StreamingQuery | None:
     """Maintain per (name, category) counts and sums of the release's measurements as they stream in.
 
     The nutrient dimension and the food catalog are static; each batch is
-    joined to them and folded into the aggregate state kept in the checkpoint.
-    Every release has its own state, progress and output under ``checkpoint`` and
+    joined to them and summed up on its own, and the sums are added up when the
+    sink is read.  Every release has its own progress and output under ``checkpoint`` and
     ``sink``, so a newer release never mixes with the one before it and starts with
     the first file, however many files earlier runs have read.
     """
@@ -281,14 +250,14 @@ def incremental_profile_stream(spark: SparkSession, source: str, static_base: st
     facts = release_rows(stream_table(spark, source, "food_nutrient", max_files_per_trigger), release)
     matched = match_nutrients(facts.select("fdc_id", "nutrient_id", "amount"), nutrient)
     rows = matched.where(keep_amount("amount", "unit_name")).join(catalog, "fdc_id")
-    state = rows.groupBy("name", "branded_food_category").agg(
-        F.count(F.lit(1)).alias("sample_size"), F.count("amount").alias("_n"),
-        F.sum(exact_part("amount")).alias("_exact"), F.sum(inexact_part("amount")).alias("_rest"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_epoch(batch, release_part(sink, release), batch_id)
+        sums = batch.groupBy("name", "branded_food_category").agg(
+            F.count(F.lit(1)).alias("sample_size"), F.count("amount").alias("_n"),
+            F.sum(exact_part("amount")).alias("_exact"), F.sum(inexact_part("amount")).alias("_rest"))
+        _PROFILE_SINK.write(sums, release_part(sink, release), batch_id, merge_every)
 
-    writer = (state.writeStream.outputMode("update").foreachBatch(write)
+    writer = (rows.select("name", "branded_food_category", "amount").writeStream.foreachBatch(write)
               .option("checkpointLocation", release_part(checkpoint, release)))
     return _start(writer, every)
 
@@ -307,7 +276,7 @@ def nutrient_profile_incremental(spark: SparkSession, base: str, release: dt.dat
     incremental_profile_stream(spark, source or base, base, d, sink, checkpoint or f"{root}/checkpoint",
                                max_files_per_trigger)
     mean = (F.coalesce(F.col("_exact").cast("double"), F.lit(0.0)) + F.col("_rest")) / F.col("_n")
-    summary = latest_versions(spark, release_part(sink, d), _PROFILE_SINK, ["name", "branded_food_category"]).select(
+    summary = _PROFILE_SINK.read(spark, release_part(sink, d)).select(
         "name", "branded_food_category", "sample_size", F.when(F.col("_n") > 0, mean).alias("avg_amount"))
     return attach_units(summary, read_table(spark, base, "nutrient"))
 

@@ -7,11 +7,13 @@ import glob
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from larder import schemas
 from larder.plans import api, profile, quality
-from larder.streaming import jobs
+from larder.sinks.warehouse import load_path
+from larder.streaming import jobs, versions
 
 from .helpers import duck_rows, same_rows
 
@@ -150,3 +152,43 @@ def test_payload_stream_ignores_a_fetch_delivered_again(spark, scratch):
 def test_sink_that_no_batch_has_reached_is_empty(spark, scratch):
     assert jobs.current_payload_nutrients(spark, scratch + "/none").count() == 0
     assert jobs.hourly_counts_from_sink(spark, scratch + "/none").count() == 0
+
+
+def test_fetches_arriving_weeks_late_still_count(spark, scratch):
+    """The fetches are made up for the test; the last to arrive is the oldest by far."""
+    src, sink, cp = scratch + "/src", scratch + "/sink", scratch + "/cp"
+    for day in (20, 21, 2):
+        _table(spark, src, "api_payload", [{"request_id": day, "fdc_id": 7, "fetched_at": dt.datetime(2030, 1, day), "status": 200}])
+        jobs.hourly_fetch_counts_stream(spark, src, sink, cp)
+    assert sorted(r.window_start.day for r in jobs.hourly_counts_from_sink(spark, sink).collect()) == [2, 20, 21]
+
+
+def test_merged_batches_read_the_same_and_are_not_read_again(spark, data_root, scratch, monkeypatch):
+    """Batches are merged in threes; the merge before the last batch stops half-way once."""
+    base, src = f"{data_root}/sf0.001", scratch + "/src"
+    _arrive(spark, base, "api_payload", src, F.lit(True), parts=7)
+    publish = versions.publish
+
+    def stops(spark, folder, tables, load_id):
+        if load_id.startswith(f"{6:020d}"):
+            tables["base"].write.parquet(load_path(folder, "base", load_id))
+            raise RuntimeError("stopped before the commit")
+        return publish(spark, folder, tables, load_id)
+
+    for run, name in ((jobs.hourly_fetch_counts_stream, "hourly"), (jobs.normalize_payload_stream, "payload")):
+        sink, cp = f"{scratch}/{name}", f"{scratch}/{name}-cp"
+        monkeypatch.setattr(versions, "publish", stops)
+        with pytest.raises(Exception, match="stopped before the commit"):
+            run(spark, src, sink, cp, max_files_per_trigger=1, merge_every=3)
+        monkeypatch.setattr(versions, "publish", publish)
+        run(spark, src, sink, cp, max_files_per_trigger=1, merge_every=3)
+        _forget_last_commit(cp)
+        run(spark, src, sink, cp, max_files_per_trigger=1, merge_every=3)
+        assert sorted(os.listdir(f"{sink}/from=6"))[-1] == "epoch=6"
+        with pytest.raises(Exception, match="a new checkpoint needs a new sink"):
+            run(spark, src, sink, cp + "-other", merge_every=3)
+    assert same_rows(jobs.current_payload_nutrients(spark, f"{scratch}/payload").collect(), api.payload_nutrients(spark, base).collect())
+    read = jobs.hourly_counts_from_sink(spark, f"{scratch}/hourly")
+    assert same_rows(read.collect(), jobs.fetch_hourly_counts(spark, base).collect())
+    parts = {f.split("/hourly/")[1].split("/")[0] for f in read.inputFiles()}
+    assert parts == {"base", "from=6"}
