@@ -44,6 +44,7 @@ JOBS = {
     "nutrient_correlation": measures.nutrient_correlation,
     "category_nutrient_stats": measures.category_nutrient_stats,
     "category_median_approx": measures.category_median_approx,
+    "release_span_medians": measures.release_span_medians,
     "top_foods_per_nutrient": measures.top_foods_per_nutrient,
     "nutrient_release_trend": measures.nutrient_release_trend,
     "category_outlier_foods": measures.category_outlier_foods,
@@ -75,12 +76,15 @@ JOBS = {
     "payload_nutrients": api.payload_nutrients,
     "api_to_warehouse": api.api_to_warehouse,
     "api_dump_reconcile": api.api_dump_reconcile,
+    "payload_release_match": api.payload_release_match,
+    "payload_field_drift": api.payload_field_drift,
     "restaurant_type_counts": tutorial.restaurant_type_counts,
     "word_count": tutorial.word_count,
     "brewery_state_counts": tutorial.brewery_state_counts,
     "csv_scan_headerless": tutorial.csv_scan_headerless,
     "display_name": tutorial.display_name,
     "interval_midpoint": tutorial.interval_midpoint,
+    "birth_rate_overlaps": tutorial.birth_rate_overlaps,
     "birth_rate_replicate": tutorial.birth_rate_replicate,
     "rebalance": tutorial.rebalance,
     "food_nutrient_stream_land": streaming.food_nutrient_stream_land,

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections import Counter
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder import schemas
-from larder.functions.keys import trim_space
+from larder.functions.keys import food_key, trim_space
 from larder.operators.api import chunk_label, food_rows, is_json_object, latest_usable, nutrient_rows, parsed
 from larder.operators.matching import keyed
-from larder.session import work_dir
+from larder.session import checkpoint, work_dir
 from larder.sinks.warehouse import (
     WAREHOUSE_LIMITS,
     commit,
@@ -98,7 +103,8 @@ def api_to_warehouse(spark: SparkSession, base: str, warehouse_dir: str | None =
     warehouse = warehouse_dir or work_dir(spark, "warehouse")
     load_id = new_load_id()
     extract = f"{warehouse}/_extract/{load_id}"
-    kept = latest_usable(read_table(spark, base, "api_payload")).withColumn("chunk", chunk_label())
+    # Written once, so that bodies are parsed and compared once for both tables.
+    kept = checkpoint(latest_usable(read_table(spark, base, "api_payload"))).withColumn("chunk", chunk_label())
     write_chunked_csv(food_rows(kept, ("chunk",)), f"{extract}/FOODS")
     write_chunked_csv(nutrient_rows(kept, ("chunk",)), f"{extract}/NUTRIENTS")
     # Both tables are parsed, checked and written under the new load id first;
@@ -133,3 +139,78 @@ def api_dump_reconcile(spark: SparkSession, base: str) -> DataFrame:
 def _folded(c: str):
     """Text compared without surrounding white space or case."""
     return F.lower(trim_space(c))
+
+
+def _utc_day(c: str):
+    """The day of a moment in UTC, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(c) / 86400).cast("int"))
+
+
+def payload_release_match(spark: SparkSession, base: str) -> DataFrame:
+    """Each usable API record beside the release that was current for its food on the day of the fetch.
+
+    ``release_date`` is the food's newest release up to that day, ``age_days`` its age, and the last two columns tell
+    whether owner and category differ from it; all are NULL without such a release.  A food has few releases, so
+    they travel as one sorted list, and a food fetched very often needs no sorting of its fetches.
+    """
+    fetches = parsed(read_table(spark, base, "api_payload")).where("usable").select(
+        "request_id", F.col("body.fdc_id").cast("int").alias("fdc_id"), "fetched_at", _utc_day("fetched_at").alias("day"),
+        _folded("body.brandOwner").alias("owner"), _folded("body.brandedFoodCategory").alias("category"))
+    listed = F.struct(F.col("fdc_id").alias("text"), _folded("brand_owner").alias("owner"), _folded("branded_food_category").alias("category"))
+    releases = read_table(spark, base, "branded_food").where("release_date is not null").groupBy(
+        food_key("fdc_id").alias("fdc_id"), "release_date").agg(F.min(listed).alias("row")).where("fdc_id is not null")
+    releases = releases.groupBy("fdc_id").agg(F.sort_array(F.collect_list(F.struct("release_date", "row.owner", "row.category")), asc=False).alias("releases"))
+    now = fetches.join(releases, "fdc_id", "left").withColumn("now", F.get(F.filter("releases", lambda r: r["release_date"] <= F.col("day")), 0))
+    differs = lambda c: F.when(F.col("now").isNotNull(), ~F.col(c).eqNullSafe(F.col(f"now.{c}"))).alias(f"{c}_differs")
+    return now.select("request_id", "fdc_id", "fetched_at", "now.release_date", F.datediff("day", "now.release_date").alias("age_days"),
+                      differs("owner"), differs("category"))
+
+
+def _json_paths(text: str) -> set[tuple[str, str]]:
+    """The path and type of every value inside a JSON object; none for other texts."""
+
+    def refused(constant: str) -> None:
+        raise ValueError(constant)
+
+    try:
+        # Numbers are not needed, however long they are.
+        body = json.loads(text, parse_int=len, parse_float=len, parse_constant=refused)
+    except (ValueError, RecursionError):
+        return set()
+    if not isinstance(body, dict):
+        return set()
+    found, open_ = set(), [(None, body)]
+    while open_:
+        path, value = open_.pop()
+        inside = ((k if path is None else f"{path}.{k}", v) for k, v in value.items()) if isinstance(value, dict) else ((f"{path}[]", v) for v in value)
+        for at, v in inside:
+            found.add((at, _JSON_TYPES[type(v)]))
+            if isinstance(v, (dict, list)):
+                open_.append((at, v))
+    return found
+
+
+_JSON_TYPES = {dict: "object", list: "array", str: "string", int: "number", bool: "boolean", type(None): "null"}
+
+
+def payload_field_drift(spark: SparkSession, base: str, lake_dir: str | None = None) -> DataFrame:
+    """By day and path, the types of the values that API bodies hold, and whether a type is new there.
+
+    Paths join field names by ``.`` and write ``[]`` for the elements of an array.  Before, every fetch is landed
+    under ``lake_dir``, by day, with its body as it came and as a variant, which keeps fields that no schema knows.
+    """
+    lake = lake_dir or work_dir(spark, "payload_field_drift")
+    fetches = read_table(spark, base, "api_payload").withColumn("fetch_date", _utc_day("fetched_at"))
+    (fetches.withColumn("body", F.try_parse_json("payload")).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy("fetch_date").parquet(lake))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = Counter((day, *p) for day, text in zip(batch["fetch_date"], batch["payload"]) for p in _json_paths(text))
+            yield pd.DataFrame([(*k, n) for k, n in found.items()], columns=["fetch_date", "path", "json_type", "bodies"])
+
+    landed = spark.read.parquet(lake).where("payload is not null").select("fetch_date", "payload")
+    found = landed.mapInPandas(count, "fetch_date date, path string, json_type string, bodies long")
+    days = found.groupBy("fetch_date", "path", "json_type").agg(F.sum("bodies").alias("bodies"))
+    first = F.min("fetch_date").over(Window.partitionBy("path", "json_type"))
+    return days.withColumn("is_new", F.col("fetch_date") == first)

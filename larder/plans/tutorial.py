@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from larder.operators.conform import display_name as display_name_col
 from larder.operators.conform import harmonize, midpoint
-from larder.session import work_dir
+from larder.operators.intervals import overlapping_pairs
+from larder.session import checkpoint, small_table, work_dir
 from larder.sources.tables import read_table
 from larder.sources.text import brewery_typed, csv_scan_headerless_frame
 
@@ -91,3 +92,24 @@ def rebalance(spark: SparkSession, base: str, partitions: int = 4) -> DataFrame:
     return ids.join(sizes, "partition_id", "left").select(
         "partition_id", F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"))
 
+
+
+def birth_rate_overlaps(spark: SparkSession, base: str) -> DataFrame:
+    """For every two counties in a year, how many of their confidence intervals overlap, of all pairs of them.
+
+    Rates whose intervals overlap can't be told apart.  Rows without a proper interval are left out; repeated ones
+    count each time.
+    """
+    low, high = "lower_confidence_limit", "upper_confidence_limit"
+    kept = read_table(spark, base, "birth_rate").where(~F.isnan(low) & ~F.isnan(high) & (F.col(low) <= F.col(high)))
+    intervals = checkpoint(kept.groupBy("year", "state", "county", low, high).agg(F.count("*").alias("n")))
+    found = overlapping_pairs(intervals, "year", low, high)
+    place = lambda side: F.struct(f"{side}.state", f"{side}.county")
+    overlaps = found.where(place("a") != place("b")).groupBy(
+        F.col("a.year").alias("year"), F.least(place("a"), place("b")).alias("x"), F.greatest(place("a"), place("b")).alias("y")).agg(
+        F.sum(F.col("a.n") * F.col("b.n")).alias("overlaps"))
+    totals = small_table(intervals.groupBy("year", F.struct("state", "county").alias("place")).agg(F.sum("n").alias("n")))
+    for side in "xy":
+        overlaps = overlaps.join(totals.select("year", F.col("place").alias(side), F.col("n").alias(f"n_{side}")), ["year", side])
+    return overlaps.select("year", F.col("x.state").alias("state_a"), F.col("x.county").alias("county_a"), F.col("y.state").alias("state_b"),
+                           F.col("y.county").alias("county_b"), "overlaps", (F.col("n_x") * F.col("n_y")).alias("pairs"))
