@@ -25,6 +25,7 @@ from larder.streaming import jobs as streaming
 JOBS = {
     "nutrient_profile": profile.nutrient_profile,
     "nutrient_profile_by_unit": profile.nutrient_profile_by_unit,
+    "nutrient_profile_bucketed": profile.nutrient_profile_bucketed,
     "nutrient_profile_rollup": profile.nutrient_profile_rollup,
     "nutrient_profile_all_releases": profile.nutrient_profile_all_releases,
     "category_ranking": profile.category_ranking,

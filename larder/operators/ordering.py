@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.session import checkpoint, small_table
@@ -38,6 +38,22 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     return out.select(*cols)
 
 
+def write_in_order(df: DataFrame, order: list[Column], folder: str) -> None:
+    """Write ``df`` to ``folder`` with one global sort: each file is sorted, and files follow each other by name."""
+    df.withColumn("_tie", F.monotonically_increasing_id()).orderBy(*order, "_tie").drop("_tie").write.mode("overwrite").parquet(folder)
+
+
+def read_in_order(spark: SparkSession, folder: str, name: str = "position") -> DataFrame:
+    """The rows that ``write_in_order`` wrote, each with its 0-based ``position``: its place in its file and the rows of
+    the files before, of which there is one line each to add up."""
+    table = spark.read.parquet(folder)
+    place = table.metadataColumn("_metadata")
+    rows = table.select("*", F.regexp_extract(place["file_name"], r"^part-(\d+)", 1).cast("long").alias("_file"), place["row_index"].alias("_row"))
+    before = F.coalesce(F.sum("_size").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    files = rows.groupBy("_file").agg(F.count("*").alias("_size")).select("_file", before.alias("_before"))
+    return rows.join(F.broadcast(files), "_file").select((F.col("_before") + F.col("_row")).alias(name), *table.columns)
+
+
 def top_k_with_ties(df: DataFrame, group: list[str], value: str, k: int, salt_buckets: int = 64) -> DataFrame:
     """Rows whose rank within their group is at most ``k``; ties at the cut are kept.
 

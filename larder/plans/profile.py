@@ -12,19 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators.matching import food_catalog_by_release
-from larder.operators.ordering import with_position
+from larder.operators.ordering import read_in_order, with_position, write_in_order
 from larder.operators.profile import (
     attach_units,
     nutrient_profile_by_unit_frame,
     nutrient_profile_frame,
     nutrient_profile_rollup_frame,
     plausible_matches,
-    profile_rows,
     summarize,
 )
 from larder.session import work_dir
+from larder.sinks.buckets import CATALOG, MEASUREMENTS, food_buckets, land_by_food
 from larder.sinks.report import write_report
-from larder.sources.tables import read_table, resolve_release
+from larder.sources.tables import read_table, release_rows, resolve_release
 
 DEFAULT_RANKING_NUTRIENT = "Carbohydrate, by difference"
 
@@ -91,25 +91,37 @@ def sort_amount_desc(spark: SparkSession, base: str, release: dt.date | str | No
                      output_dir: str | None = None) -> DataFrame:
     """Plausible measurements of one release numbered by amount, largest first.
 
-    NaN sorts first, then numbers, NULL last.  The numbered rows are also
-    written in position order (range-partitioned files, each sorted) to
-    ``output_dir`` or a fresh shared folder.
+    NaN sorts first, then numbers, NULL last.  The rows are sorted once, written in
+    that order to ``output_dir`` or a fresh shared folder, and numbered by their place there.
     """
     fn = read_table(spark, base, "food_nutrient")
     nutrient = read_table(spark, base, "nutrient")
     d = resolve_release(fn, release)
     rows = plausible_matches(fn, nutrient, d, columns=("id", "fdc_id", "amount")).select(
         "id", "fdc_id", "name", "amount", "unit_name")
-    numbered = with_position(rows, [F.col("amount").desc_nulls_last(), F.col("id").asc(), F.col("fdc_id").asc(),
-                                    F.col("name").asc_nulls_last(), F.col("unit_name").asc_nulls_last()])
-    (numbered.repartitionByRange("position").sortWithinPartitions("position")
-        .write.mode("overwrite").parquet(output_dir or work_dir(spark, "sort_amount_desc")))
-    return numbered
+    folder = output_dir or work_dir(spark, "sort_amount_desc")
+    write_in_order(rows, [F.col("amount").desc_nulls_last(), F.col("id").asc(), F.col("fdc_id").asc(),
+                          F.col("name").asc_nulls_last(), F.col("unit_name").asc_nulls_last()], folder)
+    return read_in_order(spark, folder)
 
 
-def profile_rows_for_release(spark: SparkSession, base: str, release: dt.date | str | None = None) -> DataFrame:
-    fn, nutrient, food, branded = _inputs(spark, base)
-    return profile_rows(fn, nutrient, food, branded, resolve_release(fn, release))
+def nutrient_profile_bucketed(spark: SparkSession, base: str, release: dt.date | str | None = None, lake_dir: str | None = None) -> DataFrame:
+    """The nutrient profile from measurements that lie bucketed by food beside the food catalog.
+
+    Pays off when one landing serves many profiles: measurements then reach their categories without a shuffle.
+    """
+    lake = lake_dir or work_dir(spark, "nutrient_profile_bucketed")
+    land_by_food(spark, base, lake)
+    return profile_from_buckets(spark, lake, read_table(spark, base, "nutrient"), release)
+
+
+def profile_from_buckets(spark: SparkSession, lake: str, nutrient: DataFrame, release: dt.date | str | None = None) -> DataFrame:
+    """The nutrient profile of a release that ``land_by_food`` landed in ``lake``."""
+    measurements = food_buckets(spark, lake, MEASUREMENTS)
+    day = resolve_release(measurements, release)
+    facts = plausible_matches(measurements, nutrient, day, columns=("fdc_id", "amount"))
+    rows = facts.join(release_rows(food_buckets(spark, lake, CATALOG), day), "fdc_id")
+    return attach_units(summarize(rows), nutrient)
 
 
 def nutrient_profile_all_releases(spark: SparkSession, base: str) -> DataFrame:

@@ -40,11 +40,6 @@ def word_count(spark: SparkSession, base: str, output_dir: str | None = None) ->
     return spark.read.parquet(out)
 
 
-def brewery_rows(spark: SparkSession, base: str) -> DataFrame:
-    """Every brewery line, header lines included, as the typed fixed-width table."""
-    return brewery_typed(read_table(spark, base, "brewery_line"))
-
-
 def brewery_state_counts(spark: SparkSession, base: str) -> DataFrame:
     """Breweries per state, each file's first (header) line skipped."""
     lines = read_table(spark, base, "brewery_line").where(F.col("line_no") > 1)

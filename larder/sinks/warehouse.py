@@ -51,8 +51,12 @@ def read_chunk_prefix(spark: SparkSession, prefix: str, schema: T.StructType) ->
     """All chunk CSV files under ``prefix``, fields bound by position to ``schema``.
 
     Each file's header line is skipped.  ``FAILFAST`` turns a malformed value
-    into an error when the rows are read.
+    into an error when the rows are read, and a file of another kind is an error.
     """
+    names = spark.read.option("recursiveFileLookup", "true").format("binaryFile").load(prefix).select("path")
+    other = names.where("path not rlike '[.]csv([.]gz)?$'").first()
+    if other:
+        raise LoadValidationError(f"not a CSV file: {other[0]}")
     return (spark.read.schema(schema).options(**CHUNK_CSV_OPTIONS)
             .option("mode", "FAILFAST").option("multiLine", "true")
             .option("nullValue", "\u0001")  # keeps empty text apart from a missing field
