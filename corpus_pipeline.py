@@ -7,6 +7,8 @@ the columns of ``docs`` unchanged, with the rows that the stage keeps.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,16 @@ from larder.llm.texts import read_documents
 from larder.session import checkpoint, work_dir
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose doc_id is in ``dropped``; rows with no doc_id stay."""
-    return docs.join(checkpoint(dropped.select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
+def _without(docs: DataFrame, dropped: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """``docs`` without the rows that ``dropped`` returns, given the rows and the name of a column that numbers them.
+
+    Documents may share a doc_id or lack one, so decisions are made about rows; their numbers are written once.
+    """
+    row = "row_number"
+    while row in docs.columns:
+        row += "_"
+    rows = checkpoint(docs.withColumn(row, F.monotonically_increasing_id()))
+    return rows.join(checkpoint(dropped(rows, row).select(row).distinct()), row, "left_anti").select(docs.columns)
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,17 +38,18 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
     index = exact.digest_index(spark, work_dir(spark, "digest-index"))
-    return _without(docs, exact.deduplicate(docs, index).where("not kept"))
+    return _without(docs, lambda rows, row: exact.deduplicate(rows, index, key=row).where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group linked by 80 percent of their five-word shingles."""
-    return _without(docs, near.near_duplicate_groups(docs).where("not kept"))
+    return _without(docs, lambda rows, row: near.near_duplicate_groups(rows, key=row).where("not kept"))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return _without(docs, decontaminate.contained_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return _without(docs, lambda rows, row: decontaminate.contained_items(rows, items, key=row))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
