@@ -9,23 +9,28 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.llm import bpe, decontaminate, exact, language, near
 from larder.llm.texts import read_documents
-from larder.session import checkpoint, work_dir
+from larder.session import checkpoint, small_table, work_dir
 
 
 def _without(docs: DataFrame, dropped: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """``docs`` without the rows that ``dropped`` returns, given the rows and the name of a column that numbers them.
 
-    Documents may share a doc_id or lack one, so decisions are made about rows; their numbers are written once.
+    Documents may share a doc_id or lack one, so decisions are made about rows.  A row's number comes from its file
+    and its place in it, which are the same in every read, so no copy of the texts is needed.
     """
     row = "row_number"
     while row in docs.columns:
         row += "_"
-    rows = checkpoint(docs.withColumn(row, F.monotonically_increasing_id()))
+    place = docs.metadataColumn("_metadata")
+    files = docs.select(place["file_path"].alias("path")).distinct()
+    number = small_table(files.select("path", F.row_number().over(Window.orderBy("path")).alias("file")))
+    found = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), place["file_path"].alias("path"), place["row_index"].alias("at"))
+    rows = found.join(number, "path").select("doc.*", (F.col("file").cast("long") * 2 ** 40 + F.col("at")).alias(row))
     return rows.join(checkpoint(dropped(rows, row).select(row).distinct()), row, "left_anti").select(docs.columns)
 
 
