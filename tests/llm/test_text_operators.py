@@ -151,15 +151,41 @@ def test_benchmark_items_are_found_by_exact_containment(spark, docs, rows, nothi
     table = spark.createDataFrame(items, "item_id long, text string")
     import regex
 
-    def runs(t):
-        w = regex.findall(r"[\p{L}\p{N}]+", (t or "").lower())
-        return {tuple(w[i: i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
-    want = {(d, i) for d, t in rows for i, q in items if runs(q) and 100 * len(runs(q) & runs(t)) >= 80 * len(runs(q))}
+    def words(t):
+        return regex.findall(r"[\p{L}\p{N}]+", (t or "").lower())
+
+    def runs(w, size):
+        return {tuple(w[i: i + size]) for i in range(len(w) - size + 1)}
+
+    def holds(t, q):
+        size = min(5, len(q))
+        return size > 0 and 100 * len(runs(q, size) & runs(t, size)) >= 80 * len(runs(q, size))
+    want = {(d, i) for d, t in rows for i, q in items if holds(words(t), words(q))}
     assert {(r.doc_id, r.item_id) for r in decontaminate.contained_items(docs, table).collect()} == want
     assert decontaminate.contained_items(nothing, table).count() == 0
     assert decontaminate.contained_items(docs, table.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_inside_longer_texts(spark):
+    # Texts made up for the test.
+    docs = spark.createDataFrame([
+        (1, "One two three four, five six seven eight."), (2, "three four"), (3, "four three two one and so on and on"),
+        (None, "all of THREE four and more of the same")], "doc_id long, text string")
+    items = spark.createDataFrame([(10, "three  four"), (11, "Seven"), (12, "two three four five six"), (13, "eight nine")],
+                                  "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.found) for r in decontaminate.contained_items(docs, items).collect()}
+    assert got == {(1, 10, 1), (2, 10, 1), (None, 10, 1), (1, 11, 1), (1, 12, 1)}
+
+
+def test_benchmark_search_starts_from_the_sketches(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "a b c d e f g h i j k l")], "doc_id long, text string")
+    items = docs.withColumnRenamed("doc_id", "item_id")
+    assert decontaminate.contained_items(docs, items).count() == 1
+    sketched = decontaminate._sketched
+    monkeypatch.setattr(decontaminate, "_sketched", lambda *a: sketched(*a).selectExpr("* except (sketch)", "false as sketch"))
+    assert decontaminate.contained_items(docs, items).count() == 0
+
+
 def test_class_model_scores(docs, rows, nothing):
     counts = lm.token_counts(docs)
     model = lm.train_class_model(docs, counts, classes=6, word_share=200, ending_share=100, known_share=400)
