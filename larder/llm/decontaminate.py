@@ -31,14 +31,13 @@ def shingled(table: DataFrame, text: str, size: int = WORDS, shorter: Sequence[i
     """
     words = F.filter(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}\p{N}]+"), lambda x: x != "")
 
+    def runs_of(w: Column, length: int, least: int) -> Column:
+        starts = F.when(F.size(w) >= least, F.sequence(F.lit(1), F.greatest(F.size(w) - (length - 1), F.lit(1))))
+        return F.coalesce(F.transform(starts, lambda i: F.xxhash64(F.slice(w, i, length))), F.array().cast("array<bigint>"))
+
     def runs(w: Column) -> Column:
-        found = []
-        for length in [size, *shorter]:
-            least = 1 if length == size else length
-            starts = F.when(F.size(w) >= least, F.sequence(F.lit(1), F.greatest(F.size(w) - (length - 1), F.lit(1))))
-            hashes = F.transform(starts, lambda i, length=length: F.xxhash64(F.slice(w, i, length)))
-            found.append(F.coalesce(hashes, F.array().cast("array<bigint>")))
-        return F.concat(*found) if shorter else found[0]
+        whole = runs_of(w, size, 1)
+        return F.concat(whole, *[runs_of(w, n, n) for n in shorter]) if shorter else whole
 
     # The outer transform gives the word list a name, so that it is split once and not for every run.
     hashed = F.transform(words, lambda x: F.xxhash64(x))
