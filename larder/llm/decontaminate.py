@@ -75,7 +75,8 @@ def contained_items(docs: DataFrame, items: DataFrame, percent: int = 80, key: s
     rows = docs.select(F.col(key).alias("_doc"), F.xxhash64(text).alias("_copy"), F.xxhash64(key, text).alias("_row"), text)
 
     def places(of: DataFrame) -> DataFrame:
-        return shingled(of, text, shorter=shorter).select("_doc", "_copy", "_row", F.explode("shingles").alias("_s"))
+        # The outer form, whose NULLs match nothing, since Spark guards the other by a filter that hashes each text twice.
+        return shingled(of, text, shorter=shorter).select("_doc", "_copy", "_row", F.explode_outer("shingles").alias("_s"))
 
     sketches = index.where("sketch").select("_s", "_item", "_version")
     pairs = small_table(places(rows).join(sketches, "_s").select("_row", "_item", "_version").distinct())
