@@ -18,7 +18,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from larder.plans import api, catalog, measures, profile, quality, releases, tutorial
+from larder.plans import api, archives, catalog, measures, profile, quality, releases, tutorial
 from larder.sinks.landing import land_csv_release
 from larder.streaming import jobs as streaming
 
@@ -58,6 +58,7 @@ JOBS = {
     "ingredient_token_counts": catalog.ingredient_token_counts,
     "near_duplicate_ingredients": catalog.near_duplicate_ingredients,
     "gtin_duplicate_groups": catalog.gtin_duplicate_groups,
+    "product_reformulations": catalog.product_reformulations,
     "stratified_food_sample": catalog.stratified_food_sample,
     "limit_rows": catalog.limit_rows,
     "publication_lag": catalog.publication_lag,
@@ -71,6 +72,8 @@ JOBS = {
     "release_snapshot_land": releases.release_snapshot_land,
     "release_report_refresh": releases.release_report_refresh,
     "release_range_refresh": releases.release_range_refresh,
+    "release_fetch_manifest": archives.release_fetch_manifest,
+    "release_layout_report": archives.release_layout_report,
     "fetch_status_summary": api.fetch_status_summary,
     "chunk_coverage_check": api.chunk_coverage_check,
     "chunk_fetch_plan": api.chunk_fetch_plan,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.keys import food_key, normalized_text, stable_mean, trim_space, word_tokens
@@ -110,6 +110,22 @@ def gtin_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
         "fdc_id", F.col("component").alias("group_id"), "group_size")
 
 
+def product_reformulations(spark: SparkSession, base: str) -> DataFrame:
+    """Releases in which a product's ingredient words differ from those it had before, with the words added and removed.
+
+    A product is a barcode without leading zeros, whatever its food id.  Releases in which it has no words are skipped.
+    """
+    barcode = F.regexp_replace(trim_space("gtin_upc"), "^0+", "").alias("barcode")
+    words = read_table(spark, base, "branded_food").select(barcode, "release_date", F.explode(word_tokens("ingredients")).alias("word"))
+    # Words are gathered before the shuffle; a product has one row per release after it.
+    sets = words.where("barcode != ''").groupBy("barcode", "release_date").agg(F.sort_array(F.collect_set("word")).alias("words"))
+    releases = Window.partitionBy("barcode").orderBy("release_date")
+    both = sets.withColumn("previous_release", F.lag("release_date").over(releases)).withColumn("earlier", F.lag("words").over(releases))
+    return both.where(F.col("words") != F.col("earlier")).select(
+        "barcode", "release_date", "previous_release", F.array_except("words", "earlier").alias("added"),
+        F.array_except("earlier", "words").alias("removed"))
+
+
 def stratified_food_sample(spark: SparkSession, base: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible Bernoulli sample of (food, category) members of the latest release.
 

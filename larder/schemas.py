@@ -94,6 +94,16 @@ WAREHOUSE_NUTRIENTS = T.StructType([
 INGREDIENTS_MAX_CHARS = 2048
 
 # Tutorial inputs.
+RELEASE_ARCHIVE = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("release_date", T.DateType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("requested_at", T.TimestampType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("bytes", T.LongType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 RESTAURANT_FLAT = T.StructType([
     T.StructField("OBJECTID", T.LongType()),
     T.StructField("HSISID", T.StringType()),
@@ -195,6 +205,7 @@ TABLES = {
     "branded_food": BRANDED_FOOD,
     "food_nutrient": FOOD_NUTRIENT,
     "api_payload": API_PAYLOAD,
+    "release_archive": RELEASE_ARCHIVE,
     "restaurant_flat": RESTAURANT_FLAT,
     "restaurant_nested": RESTAURANT_NESTED,
     "brewery_line": BREWERY_LINE,
