@@ -73,6 +73,7 @@ JOBS = {
     "release_report_refresh": releases.release_report_refresh,
     "release_range_refresh": releases.release_range_refresh,
     "release_fetch_manifest": archives.release_fetch_manifest,
+    "archive_to_report": archives.archive_to_report,
     "release_layout_report": archives.release_layout_report,
     "fetch_status_summary": api.fetch_status_summary,
     "chunk_coverage_check": api.chunk_coverage_check,

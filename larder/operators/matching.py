@@ -43,14 +43,13 @@ def food_catalog(food: DataFrame, branded: DataFrame) -> DataFrame:
     return f.join(b, f["fdc_id"] == b["_bid"], "left").select("fdc_id", "branded_food_category")
 
 
-def food_catalog_by_release(food: DataFrame, branded: DataFrame) -> DataFrame:
+def food_catalog_by_release(food: DataFrame, branded: DataFrame, release: str = "release_date") -> DataFrame:
     """The food catalog of every release at once: ``release_date, fdc_id, branded_food_category``.
 
-    The same food-side join as :func:`food_catalog`, matched within each release.
+    The same food-side join as :func:`food_catalog`, matched within each release, which the column ``release`` names.
     """
-    f = keyed(food).select("release_date", "fdc_id")
-    b = keyed(branded).select(F.col("release_date").alias("_brd"), F.col("fdc_id").alias("_bid"),
+    f = keyed(food).select(release, "fdc_id")
+    b = keyed(branded).select(F.col(release).alias("_brd"), F.col("fdc_id").alias("_bid"),
                               "branded_food_category")
-    cond = (f["release_date"] == b["_brd"]) & (f["fdc_id"] == b["_bid"])
-    return f.join(b, cond, "left").select("release_date", "fdc_id", "branded_food_category")
-
+    cond = (f[release] == b["_brd"]) & (f["fdc_id"] == b["_bid"])
+    return f.join(b, cond, "left").select(release, "fdc_id", "branded_food_category")

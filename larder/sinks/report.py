@@ -56,11 +56,12 @@ def plain_decimal(x: Column) -> Column:
     return F.when(s.rlike(sci), plain).otherwise(s)
 
 
-def write_report(positioned: DataFrame, path: str) -> None:
+def write_report(positioned: DataFrame, path: str, by: str | None = None) -> None:
     """Write a positioned profile as CSV with the report's header, rows in position order.
 
     ``positioned`` has ``position`` plus the profile columns.  Files hold ranges of positions in order,
     each with the header line, which readers skip; adaptive execution merges a small report into one.
+    With ``by``, each value of that column has a report in a folder of its own, and only those written now are replaced.
     """
     header = schemas.REPORT_HEADER
     out = positioned.select(
@@ -70,7 +71,12 @@ def write_report(positioned: DataFrame, path: str) -> None:
         F.col("sample_size").alias(header[3]),
         plain_decimal(F.col("avg_amount")).alias(header[4]),
         F.col("unit_name").alias(header[5]),
+        *([by] if by else []),
     )
+    if by:
+        (out.repartition(by).sortWithinPartitions(by, header[0]).write.mode("overwrite").options(**REPORT_CSV_OPTIONS)
+            .option("partitionOverwriteMode", "dynamic").partitionBy(by).csv(path))
+        return
     out.repartitionByRange(F.col(header[0])).sortWithinPartitions(header[0]) \
         .write.mode("overwrite").options(**REPORT_CSV_OPTIONS).csv(path)
 

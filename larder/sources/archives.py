@@ -6,13 +6,14 @@ import csv
 import datetime as dt
 import hashlib
 import io
+import itertools
 import posixpath
 import re
 import sys
 import uuid
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyarrow import fs
@@ -124,3 +125,29 @@ def csv_layouts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             found = _layout(lines)
                         out = pd.DataFrame(found, columns=["position", "column_name", "column_type", "filled"])
                         yield out.assign(member=name, **row)
+
+
+def csv_rows(table: str, columns: list[str], size: int = 50_000) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Reads ``<table>.csv`` of the archives in ``content`` as text columns, found by name in the file's header.
+
+    Editions differ in their columns: others are ignored and a missing one is NULL, as an empty field is, so that
+    no archive stops the reading of the rest.
+    """
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        csv.field_size_limit(sys.maxsize)
+        for batch in batches:
+            for row in batch.to_dict("records"):
+                with zipfile.ZipFile(io.BytesIO(row.pop("content"))) as archive:
+                    for name, info in _files(archive).items():
+                        if posixpath.basename(name) != f"{table}.csv":
+                            continue
+                        with io.TextIOWrapper(archive.open(info), "utf-8-sig", newline="") as lines:
+                            records = csv.reader(lines)
+                            header = next(records, [])
+                            places = [header.index(c) if c in header else len(header) for c in columns]
+                            filled = (r[: len(header)] + [""] * max(1, len(header) + 1 - len(r)) for r in records if r)
+                            while chunk := [[r[p] or None for p in places] for r in itertools.islice(filled, size)]:
+                                yield pd.DataFrame(chunk, columns=columns, dtype=object).assign(**row)
+
+    return read

@@ -9,11 +9,16 @@ import os
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from larder import schemas
-from larder.plans.archives import release_fetch_manifest, release_layout_report
+from larder.plans.archives import RELEASE_FILES, archive_to_report, release_fetch_manifest, release_layout_report
+from larder.plans.profile import profile_for_release
+from larder.sinks.report import read_report
 from larder.sources.archives import COLUMN_TYPES
 
+from .helpers import same_rows
+
 DAY = dt.date(2024, 4, 18)
 
 
@@ -62,6 +67,23 @@ def test_layout_lists_columns_with_their_types(spark, tables):
                    ("b", "in.csv", 0, "a", None, 0), ("b", "in.csv", 1, "b", None, 0)}
 
 
+def test_each_archive_gets_the_profile_of_its_own_tables(spark, data_root, scratch):
+    """Against the profile job over the same archive, landed alone as the release tables."""
+    base = f"{data_root}/sf0.001"
+    got = archive_to_report(spark, base, f"{scratch}/lake").collect()
+    again = archive_to_report(spark, base, f"{scratch}/lake").collect()
+    assert got and same_rows(got, again)
+    for url in sorted({r.url for r in got})[:2]:
+        alone = f"{scratch}/{hashlib.sha256(url.encode()).hexdigest()}"
+        for name in RELEASE_FILES:
+            table = spark.read.parquet(f"{scratch}/lake/{name}.parquet").where(F.col("url") == url)
+            table.select(schemas.TABLES[name].fieldNames()).write.parquet(f"{alone}/{name}.parquet")
+        want = profile_for_release(spark, alone).select("name", "branded_food_category", "sample_size", "avg_amount", "unit_name").collect()
+        assert same_rows([tuple(r)[2:] for r in got if r.url == url], want)
+        report = read_report(spark, f"{scratch}/lake/report/archive={alone.rsplit('/', 1)[1]}").collect()
+        assert [r.position for r in report] == list(range(len(want)))
+
+
 @pytest.mark.parametrize("value, kind", [
     ("-9223372036854775808", "BIGINT"), ("9223372036854775808", "DOUBLE"), ("+0007", "BIGINT"), ("-0", "BIGINT"), ("-", "STRING"), (".5", "DOUBLE"),
     ("1.", "DOUBLE"), (".", "STRING"), ("1e5", "DOUBLE"), ("nan", "STRING"), ("2023-02-29", "STRING"), ("2024-02-29", "DATE"), ("٣", "STRING")])
