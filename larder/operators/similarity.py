@@ -2,90 +2,137 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from larder.session import checkpoint
+from larder.session import checkpoint, small_table
+
+# Into how many parts sets may be cut.  The steps keep the numbers few, as a set is cut anew for each one it needs.
+_PARTS = [1, 2, 3, 4, 5, 7]
+while _PARTS[-1] < 1 << 20:
+    _PARTS.append(_PARTS[-1] * 4 // 3)
+
+_BLOCK = 8000  # rows of a group that one task compares with as many others
+_PAIRS = 1 << 18  # pairs compared at once
 
 
-# Universal hashing modulo a Mersenne prime gives the MinHash permutations.
-_PRIME = (1 << 31) - 1
+def _word_hashes(sets: DataFrame, tokens: str) -> Column:
+    """The tokens as sorted 64-bit numbers, with a seed under which no two different tokens share one."""
+    words = checkpoint(sets.select(F.explode(tokens).alias("word")).distinct())
+    seed = 0
+    while words.groupBy(F.xxhash64("word", F.lit(seed))).count().where("count > 1").first():
+        seed += 1
+    return F.array_sort(F.transform(tokens, lambda t: F.xxhash64(t, F.lit(seed))))
 
 
-def band_keys_udf(bands: int, rows_per_band: int, seed: int = 1):
-    """A pandas UDF mapping token hashes (array<bigint>) to ``bands`` MinHash band keys.
+def _cut(sets: DataFrame, threshold: float) -> DataFrame:
+    """One row per set and number of parts it is cut into: ``parts`` holds a hash of each part's words.
 
-    The ``bands * rows_per_band`` hash functions are h(x) = (a x + b) mod p
-    with fixed a, b drawn from ``seed``, so every executor uses the same
-    family.  Each band's minimum values are folded into one 64-bit key.
-    The work per set is a small vectorised numpy computation over an Arrow
-    batch of sets.
+    Two sets that are similar enough differ in few words, at most in a share of the larger one's size.  Cut into
+    more parts than that, they have a part in common.  The larger set (``own``) settles the number of parts, so a
+    set is also cut as the larger ones need it that may be similar to it.
     """
-    n = bands * rows_per_band
-    rng = np.random.default_rng(seed)
-    a = rng.integers(1, _PRIME, n, dtype=np.uint64)[:, None]
-    b = rng.integers(0, _PRIME, n, dtype=np.uint64)[:, None]
-    weights = rng.integers(1, (1 << 61) - 1, rows_per_band, dtype=np.uint64)
-
-    @F.pandas_udf(T.ArrayType(T.LongType()))
-    def band_keys(hashes: pd.Series) -> pd.Series:
-        out = []
-        with np.errstate(over="ignore"):
-            for h in hashes:
-                x = (np.asarray(h, dtype=np.int64).view(np.uint64) % _PRIME)[None, :]
-                signature = ((a * x + b) % _PRIME).min(axis=1)
-                keys = (signature.reshape(bands, rows_per_band) * weights).sum(axis=1)
-                out.append(keys.view(np.int64))
-        return pd.Series(out)
-
-    return band_keys
-
-
-def minhash_near_pairs(sets: DataFrame, key: str, tokens: str, threshold: float,
-                       bands: int = 30, rows_per_band: int = 8) -> DataFrame:
-    """Pairs ``key_a < key_b`` whose token sets have Jaccard similarity >= ``threshold``.
-
-    ``sets`` holds one non-empty, distinct token array per key.  Keys with the
-    same set are first folded into one class (their pairs are exact matches,
-    Jaccard 1).  Classes are hashed with MinHash into ``bands`` bands of
-    ``rows_per_band`` values; classes that share a band bucket become
-    candidates, and every candidate's Jaccard is computed exactly from the
-    sets, so no pair under the threshold is returned.  With 30 bands of 8, a
-    pair at Jaccard 0.9 is missed with probability below 1e-7, while a pair
-    at 0.5 becomes a candidate with probability about 0.11.
-    The keyed sets and the classes are materialised once in the shared
-    checkpoint folder, since several branches read them.
+    share = 2 * (1 - threshold) / (1 + threshold)
+    levels = F.array(*[F.lit(k) for k in _PARTS])
+
+    def needed(size: Column) -> Column:
+        least = F.floor(size * share + 1e-6) + 1
+        return F.array_min(F.filter(levels, lambda k: k >= least))
+
+    size = F.size("words")
+    own, most = needed(size), needed(F.floor(size / threshold + 1e-6))
+    rows = sets.withColumn("own", own).withColumn("most", most)
+    rows = rows.withColumn("cut", F.explode(F.filter(levels, lambda k: (k >= F.col("own")) & (k <= F.col("most")))))
+    part = lambda i: F.xxhash64("cut", i, F.filter("words", lambda w: F.pmod(w, F.col("cut")) == i))
+    return rows.select("key", "words", (F.col("cut") == F.col("own")).alias("own"),
+                       F.transform(F.sequence(F.lit(0), F.col("cut") - 1), part).alias("parts"))
+
+
+def _bits(words: pa.ListArray) -> np.ndarray:
+    """Each set as a row of bits, in 64-bit numbers; a column stands for 64 of the words that occur here."""
+    found, number = np.unique(words.flatten().to_numpy(), return_inverse=True)
+    row = np.repeat(np.arange(len(words)), np.diff(words.offsets.to_numpy()))
+    bits = np.zeros((len(found) // 64 + 1) * len(words), np.uint64)
+    np.bitwise_or.at(bits, (number >> 6) * len(words) + row, np.uint64(1) << (number & 63).astype(np.uint64))
+    return bits.reshape(-1, len(words))
+
+
+def _compared(rows: pa.Table, threshold: float) -> Iterator[pa.RecordBatch]:
+    """The similar pairs within whole groups, which lie one after the other."""
+    rows = rows.combine_chunks()
+    group, left, right, side, part, own = (rows[c].to_numpy() for c in ("group", "left", "right", "side", "part", "own"))
+    words, parts = (rows[c].combine_chunks() for c in ("words", "parts"))
+    size, bits, key = np.diff(words.offsets.to_numpy()), _bits(words), rows["key"]
+    first, hashes = parts.offsets.to_numpy(), parts.values.to_numpy()
+    at = np.arange(len(group))
+    new = np.r_[True, (np.diff(group) != 0) | (np.diff(left) != 0) | (np.diff(right) != 0)]
+    end = np.r_[np.flatnonzero(new)[1:], len(group)][new.cumsum() - 1]
+    # A row meets those after it; between two blocks, a row of the first meets all of the second, which comes last.
+    second = np.r_[0, (side != left).cumsum()]
+    others = np.where(left == right, end - at - 1, np.where(side == left, second[end] - second[at], 0))
+    upto = others.cumsum()
+    for done in range(0, int(upto[-1]), _PAIRS):
+        pair = np.arange(done, min(done + _PAIRS, int(upto[-1])))
+        a = np.searchsorted(upto, pair, "right")
+        b = end[a] - (upto[a] - pair)
+        keep = own[a] | own[b]
+        a, b = a[keep], b[keep]
+        # A pair with several parts in common counts in the first.
+        for earlier in range(int(part[a].max(initial=0))):
+            keep = (part[a] <= earlier) | (hashes[first[a] + np.minimum(earlier, part[a])] != hashes[first[b] + np.minimum(earlier, part[a])])
+            a, b = a[keep], b[keep]
+        both = np.zeros(len(a), np.int64)
+        for column in bits:
+            both += np.bitwise_count(column[a] & column[b])
+        jaccard = both / (size[a] + size[b] - both)
+        keep = jaccard >= threshold
+        if keep.any():
+            found = pa.table([key.take(pa.array(a[keep])), key.take(pa.array(b[keep])), pa.array(jaccard[keep])], ["a", "b", "jaccard"])
+            yield from found.combine_chunks().to_batches()
+
+
+def near_pairs(sets: DataFrame, key: str, tokens: str, threshold: float) -> DataFrame:
+    """All pairs ``key_a < key_b`` whose token sets have Jaccard similarity >= ``threshold``, which is above 0.
+
+    ``sets`` holds one non-empty, distinct token array per key.  Sets are cut into so many parts that similar ones
+    have a part in common, and those with a common part are compared whole; no pair is missed.  Pairs go straight
+    to the output: however many there are, only sets are shuffled.  Groups of more than 8000 sets are dealt to
+    several tasks, two blocks to each.
     Output: ``key_a``, ``key_b``, ``jaccard``.
     """
-    canon = checkpoint(sets.select(key, F.array_sort(tokens).alias("_set")).withColumn("_h", F.xxhash64("_set")))
-    classes = canon.groupBy("_h", "_set").agg(F.min(key).alias("_cls"))
-    band_keys = band_keys_udf(bands, rows_per_band)
-    classes = checkpoint(classes.withColumn(
-        "_bands", band_keys(F.transform("_set", lambda t: F.xxhash64(t)))))
-    members = canon.join(classes.select("_h", "_set", "_cls"), ["_h", "_set"]).select(key, "_cls")
-
-    banded = classes.select("_cls", F.posexplode("_bands").alias("_band", "_bucket"))
-    left = banded.select(F.col("_cls").alias("_ca"), "_band", "_bucket")
-    right = banded.select(F.col("_cls").alias("_cb"), "_band", "_bucket")
-    candidates = left.join(right, ["_band", "_bucket"]).where(F.col("_ca") < F.col("_cb")) \
-        .select("_ca", "_cb").distinct()
-    sa = classes.select(F.col("_cls").alias("_ca"), F.col("_set").alias("_sa"))
-    sb = classes.select(F.col("_cls").alias("_cb"), F.col("_set").alias("_sb"))
-    scored = candidates.join(sa, "_ca").join(sb, "_cb").select(
-        "_ca", "_cb",
-        (F.size(F.array_intersect("_sa", "_sb")) / F.size(F.array_union("_sa", "_sb"))).alias("jaccard"))
-    close = scored.where(F.col("jaccard") >= threshold)
-
-    ma = members.select(F.col(key).alias("_ka"), F.col("_cls").alias("_ca"))
-    mb = members.select(F.col(key).alias("_kb"), F.col("_cls").alias("_cb"))
-    across = close.join(ma, "_ca").join(mb, "_cb").select(
-        F.least("_ka", "_kb").alias("key_a"), F.greatest("_ka", "_kb").alias("key_b"), "jaccard")
-    within = ma.join(mb, ma["_ca"] == mb["_cb"]).where(F.col("_ka") < F.col("_kb")).select(
-        F.col("_ka").alias("key_a"), F.col("_kb").alias("key_b"), F.lit(1.0).alias("jaccard"))
-    return across.unionByName(within)
+    rows = checkpoint(_cut(sets.select(F.col(key).alias("key"), _word_hashes(sets, tokens).alias("words")), threshold))
+    large = rows.select(F.explode("parts").alias("group")).groupBy("group").count().where(F.col("count") > _BLOCK)
+    large = small_table(large.select("group", F.ceil(F.col("count") / _BLOCK).cast("int").alias("blocks")))
+    entries = rows.select("*", F.posexplode("parts").alias("part", "group")).join(large, "group", "left")
+    blocks = F.coalesce("blocks", F.lit(1))
+    entries = entries.withColumn("side", F.pmod(F.xxhash64("key"), blocks).cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    place = ["group", "left", "right"]
+    entries = entries.select("key", "words", "own", "parts", "part", "group", "side", F.least("side", "other").alias("left"),
+                             F.greatest("side", "other").alias("right")).repartition(*place).sortWithinPartitions(*place, "side")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in (pa.Table.from_batches([b]) for b in batches if b.num_rows):
+            held = batch if held is None else pa.concat_tables([held, batch])
+            last = held.slice(held.num_rows - 1).select(place).to_pylist()[0]
+            whole = held.num_rows - int(np.logical_and.reduce([held[c].to_numpy() == v for c, v in last.items()]).sum())
+            if whole:
+                yield from _compared(held.slice(0, whole), threshold)
+                held = held.slice(whole)
+        if held is not None:
+            yield from _compared(held, threshold)
+
+    kind = sets.schema[key].dataType.simpleString()
+    pairs = entries.mapInArrow(compare, f"a {kind}, b {kind}, jaccard double")
+    return pairs.select(F.least("a", "b").alias("key_a"), F.greatest("a", "b").alias("key_b"), "jaccard")
+
+
+minhash_near_pairs = near_pairs  # its earlier name
 
 
 def linked_groups(edges: DataFrame, left: str, right: str) -> DataFrame:

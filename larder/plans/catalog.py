@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from larder.functions.keys import food_key, normalized_text, stable_mean, trim_space, word_tokens
 from larder.operators.labelling import predict_labels, train_labels
 from larder.operators.matching import keyed
-from larder.operators.similarity import connected_components, minhash_near_pairs
+from larder.operators.similarity import connected_components, near_pairs
 from larder.session import checkpoint, small_table
 from larder.sources.tables import latest_release, read_table, release_rows
 
@@ -92,9 +92,10 @@ def ingredient_token_counts(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_ingredients(spark: SparkSession, base: str, threshold: float = 0.9) -> DataFrame:
     """Pairs of foods of the latest release with nearly identical ingredient word sets."""
     bf = keyed(_latest_branded(spark, base))
-    sets = (bf.select("fdc_id", F.explode(word_tokens("ingredients")).alias("t")).distinct()
-            .groupBy("fdc_id").agg(F.collect_list("t").alias("tokens")))
-    pairs = minhash_near_pairs(sets, "fdc_id", "tokens", threshold)
+    # A food's different rows count together.
+    words = bf.select("fdc_id", F.array_distinct(word_tokens("ingredients")).alias("words")).where("size(words) > 0")
+    sets = checkpoint(words.groupBy("fdc_id").agg(F.array_distinct(F.flatten(F.collect_set("words"))).alias("tokens")))
+    pairs = near_pairs(sets, "fdc_id", "tokens", threshold)
     return pairs.select(F.col("key_a").alias("fdc_id_a"), F.col("key_b").alias("fdc_id_b"), "jaccard")
 
 

@@ -9,6 +9,7 @@ import statistics
 from pyspark.sql import functions as F
 
 from larder.operators.ordering import top_k_with_ties, with_position
+from larder.operators import similarity
 from larder.operators.similarity import connected_components, minhash_near_pairs
 from larder.operators.stats import exact_median
 
@@ -90,6 +91,23 @@ def test_minhash_pairs_equal_exact_pairs(spark):
     assert all(abs(got[p] - expected[p]) < 1e-12 for p in expected)
 
 
+def test_near_pairs_of_large_groups_are_complete_and_never_shuffled(spark, monkeypatch):
+    """Made-up long sets that differ in few of 90 words, so that nearly all of them are alike."""
+    monkeypatch.setattr(similarity, "_BLOCK", 40)
+    rnd = random.Random(8)
+    vocab = [f"w{i}" for i in range(90)]
+    sets = {k: set(vocab) - set(rnd.sample(vocab, rnd.randint(0, 9))) for k in range(150)}
+    sets |= {k: set(rnd.sample(vocab[:12], rnd.randint(8, 12))) for k in range(150, 260)}
+    df = spark.createDataFrame([(k, sorted(s)) for k, s in sets.items()], "k INT, tokens ARRAY<STRING>")
+    pairs = minhash_near_pairs(df, "k", "tokens", 0.9)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.split("MapInArrow")[0]
+    expected = sorted((a, b, _jaccard(sets[a], sets[b])) for a, b in itertools.combinations(sorted(sets), 2)
+                      if _jaccard(sets[a], sets[b]) >= 0.9)
+    assert len(expected) > 5000
+    assert sorted(map(tuple, pairs.collect())) == expected
+
+
 def test_connected_components_match_union_find(spark):
     rnd = random.Random(5)
     edges = [(n, f"b{rnd.randint(0, 60)}") for n in range(200)] + [(n, f"b{n + 1000}") for n in range(200)]
