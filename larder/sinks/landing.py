@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder import schemas
+from larder.session import open_partitions
 from larder.sources.records import read_csv_by_name
 from larder.sources.tables import path_exists, read_table, table_path
 
@@ -31,8 +32,10 @@ def land_tables(spark: SparkSession, base: str, lake: str, names, release: dt.da
 
 def _land(df: DataFrame, target: str) -> None:
     if "release_date" in df.columns:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("release_date").parquet(target))
+        # Each open file holds a row group in memory, so row groups are small.
+        with open_partitions(df.sparkSession):
+            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("parquet.block.size", 32 << 20)
+               .partitionBy("release_date").parquet(target))
     else:
         df.write.mode("overwrite").parquet(target)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 
 from larder import schemas
 from larder.operators.api import id_range_chunks
@@ -111,3 +112,18 @@ def test_jobs_read_the_landed_tables_and_prune_releases(spark, data_root, scratc
     measured = read_table(spark, lake, "food_nutrient")
     release_rows(measured, latest_release(measured)).explain("formatted")
     assert "release_date" in capsys.readouterr().out.split("PartitionFilters")[1].split("\n")[0]
+
+
+def test_landing_does_not_sort_the_rows_of_a_task(spark, data_root, scratch, monkeypatch):
+    spark.sql("CREATE TABLE landed_plan (x INT, d INT) USING parquet PARTITIONED BY (d)")
+    insert, plans = "EXPLAIN INSERT INTO landed_plan SELECT CAST(id AS INT), CAST(id AS INT) FROM range(9)", []
+    write = DataFrameWriter.parquet
+
+    def watched(self, path, *args, **options):
+        plans.append(spark.sql(insert).first()[0])
+        write(self, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    land_tables(spark, f"{data_root}/sf0.001", scratch, ("food", "branded_food"))
+    assert len(plans) == 2 and not any("Sort" in p for p in plans)
+    assert "Sort" in spark.sql(insert).first()[0]
