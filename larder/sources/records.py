@@ -4,6 +4,8 @@ A line break ends a record when the quotes before it pair up.  A task that start
 in the middle of a file can't know that, so it counts quotes from its own start
 and keeps the lines under both readings.  The counts of all splits, one row each,
 then tell which reading holds, and only records of several lines are put together.
+Files in which every line is a record, as most tables of numbers are, go to Spark's own
+reader.
 """
 
 from __future__ import annotations
@@ -83,30 +85,56 @@ def csv_records(spark: SparkSession, path: str | list[str]) -> tuple[DataFrame,
     return records, [r[0] for r in splits.select("header").distinct().collect()]
 
 
+def _plain_header(spark: SparkSession, path: str | list[str]) -> str | None:
+    """The header that all files share, if each of their lines is one record to any CSV reader; otherwise None."""
+    text = spark.read.option("lineSep", "\n").text(path)
+    place = text.metadataColumn("_metadata")
+    text = text.select("value", place["file_path"].alias("file"), (place["file_block_start"] == 0).alias("top"))
+    found = text.where("top").first()
+    if not found:
+        return None
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
+    # Readers skip lines of blanks, and take a carriage return for the end of a line.
+    odd = (quotes % 2 == 1) | F.col("value").contains("\r") | F.col("value").rlike("^[\\x00-\\x20]+$")
+    at = F.when(F.col("top"), F.col("line"))
+    files = text.withColumn("line", F.monotonically_increasing_id()).groupBy("file").agg(
+        F.max(odd).alias("odd"), F.min(at).alias("first"), F.min(F.when(F.col("value") == found.value, at)).alias("header"))
+    return None if files.where("odd or not first <=> header").first() else found.value
+
+
 def read_csv_by_name(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
     """Large CSV files as a typed table, whose columns are found by name in each file's header.
 
     Other columns of a file are ignored, a missing one is an error, and so is a value that doesn't fit its type.
     Nothing between commas is NULL.  A pair of quotes is empty text, and NULL in columns of other types.
     """
-    records, headers = csv_records(spark, path)
-    found: Column | None = None
-    for header in headers or [",".join(schema.fieldNames())]:
+    def columns(header: str) -> list[str]:
         names = next(csv.reader([header.removesuffix("\r").removeprefix("﻿")]))
         missing = [f.name for f in schema if f.name not in names]
         if missing:
             raise ValueError(f"{path} has no column {', '.join(missing)}")
+        return names
+
+    plain = _plain_header(spark, path)
+    if plain is not None:
+        names = columns(plain)
+        options = READ_CSV_OPTIONS | {"mode": "FAILFAST", "multiLine": "false", "lineSep": "\n", "columnPruning": "false"}
+        rows = spark.read.schema(", ".join(f"c{i} string" for i in range(len(names)))).options(**options).csv(path)
+        return rows.select(*[_typed(f, F.col(f"c{names.index(f.name)}")).alias(f.name) for f in schema])
+    records, headers = csv_records(spark, path)
+    found: Column | None = None
+    for header in headers or [",".join(schema.fieldNames())]:
+        names = columns(header)
         ended = F.regexp_replace("record", "\r$", "") if header.endswith("\r") else F.col("record")
         row = F.from_csv(ended, ", ".join(f"c{i} string" for i in range(len(names))), READ_CSV_OPTIONS | {"mode": "FAILFAST"})
         ordered = F.struct(*[row[f"c{names.index(f.name)}"].alias(f.name) for f in schema])
         here = F.col("header") == header
         found = F.when(here, ordered) if found is None else found.when(here, ordered)
-    return records.where("record not in ('', '\\r')").select(found.alias("row")).select(*[_typed(f).alias(f.name) for f in schema])
+    return records.where("record not in ('', '\\r')").select(found.alias("row")).select(*[_typed(f, F.col("row")[f.name]).alias(f.name) for f in schema])
 
 
-def _typed(field: T.StructField) -> Column:
+def _typed(field: T.StructField, text: Column) -> Column:
     """A text field in its declared type; text that doesn't fit stops the job, whatever the session's settings."""
-    text = F.col("row")[field.name]
     if isinstance(field.dataType, T.StringType):
         return text
     value, wrong = text.try_cast(field.dataType), F.concat(F.lit(f"malformed {field.name}: "), text)

@@ -72,3 +72,23 @@ def test_a_release_with_other_column_order_lands_under_the_right_names(spark, sc
     land_csv_tables(spark, f"{scratch}/csv", f"{scratch}/lake", ["food"], release="2020-04-01")
     landed = read_table(spark, f"{scratch}/lake", "food").select(*schemas.FOOD.fieldNames()).first()
     assert (landed.data_type, landed.description, str(landed.release_date)) == ("branded_food", "Soup, hot", "2020-04-01")
+
+
+def test_files_of_one_line_records_are_read_where_they_lie(spark, scratch, small_splits):
+    """Made-up rows, one of which repeats the header; nothing is copied before it is read."""
+    os.mkdir(f"{scratch}/plain")
+    rows = [("id", "note")] + [(str(i), f'a "quoted", note {i} ') for i in range(200)] + [("7", ""), ("id", "note")]
+    for part in range(2):
+        with open(f"{scratch}/plain/{part}.csv", "w", encoding="utf-8", newline="") as f:
+            csv.writer(f, quoting=csv.QUOTE_ALL, lineterminator="\n").writerows([("note", "id")] + [r[::-1] for r in rows])
+    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("note", T.StringType())])
+    found = read_csv_by_name(spark, f"{scratch}/plain", schema)
+    assert "FileScan csv" in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == sorted(rows * 2)
+
+
+def test_lines_of_blanks_are_records_too(spark, scratch):
+    with open(f"{scratch}/one.csv", "w", encoding="utf-8") as f:
+        f.write("note\na\n  \nb\n")
+    found = read_csv_by_name(spark, f"{scratch}/one.csv", T.StructType([SCHEMA["note"]]))
+    assert sorted(r.note for r in found.collect()) == ["  ", "a", "b"]
