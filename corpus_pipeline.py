@@ -35,9 +35,9 @@ def _without(docs: DataFrame, dropped: Callable[[DataFrame, str], DataFrame]) ->
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; texts without any letter go."""
+    """Documents whose language can be told, in the small batches of a written step; texts without any letter go."""
     found = language.identify_languages(docs, language.train_language_model(docs))
-    return found.where(~F.col("lang_pred").eqNullSafe(F.lit(language.UNDETERMINED))).select(docs.columns)
+    return checkpoint(found.where(~F.col("lang_pred").eqNullSafe(F.lit(language.UNDETERMINED))).select(docs.columns))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

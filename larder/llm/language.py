@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.texts import fold, read_documents
+from larder.session import small_batches
 
 UNDETERMINED = "und"
 _LENGTHS = (2, 3, 4)
@@ -98,7 +99,8 @@ def train_language_model(docs: DataFrame, per_language: int = 1000, text: str =
             yield pd.DataFrame({"lang": batch["lang"],
                                 "slots": [ngram_presence(t).astype("<u2").tobytes() for t in batch["t"]]})
 
-    rows = sample.mapInPandas(presence, "lang string, slots binary").collect()
+    with small_batches(docs.sparkSession):
+        rows = sample.mapInPandas(presence, "lang string, slots binary").collect()
     if not rows:
         return unknowing
     rows.sort(key=lambda r: (r.lang, r.slots))

@@ -8,6 +8,7 @@ import numpy as np
 
 import corpus_pipeline
 from larder.llm.bpe import Encoder, tokenizer_json
+from larder.llm.texts import read_documents
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int"
 
@@ -36,3 +37,11 @@ def test_no_text_is_lost_and_no_copy_kept(spark, scratch):
 def test_an_empty_corpus_passes(spark, scratch):
     _write(spark, scratch, [], [(1, "a benchmark item of some words")])
     assert corpus_pipeline.run(spark, scratch).count() == 0
+
+
+def test_languages_are_told_in_a_written_step(spark, scratch):
+    rows = [(1, "some words"), (2, "12 345 !"), (3, None), (3, "more words")]
+    _write(spark, scratch, rows, [(1, "an item")])
+    out = corpus_pipeline.keep_identified(spark, read_documents(spark, scratch), scratch)
+    assert sorted(r.text for r in out.collect()) == ["more words", "some words"]
+    assert "Python" not in out._jdf.queryExecution().executedPlan().toString()
