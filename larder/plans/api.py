api_to_warehouse: load many small chunk files with few tasks

Symptom: loading the chunk CSVs spent most of its time on starting tasks: one for each folder listed and one for every four files read.
Evidence: with 6000 chunks, Spark's event log shows 30794 tasks, and 474 CPU seconds only to deserialise them; each CSV file also took a parser buffer of a million characters.
Fix: while chunk folders are loaded, a few tasks per core list them, a task reads as many small files as fit its partition, and parser buffers are small.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1341 -> 701 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 31 -> 26 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 4010 -> 2887 s, shuffle 0.59 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.68 GB, longest task 143 -> 131 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 1 GB of input CPU 2128 -> 1473 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.12 GB, longest task 76 -> 78 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -14,7 +14,7 @@ from larder import schemas
 from larder.functions.keys import food_key, trim_space
 from larder.operators.api import chunk_label, food_rows, is_json_object, latest_usable, nutrient_rows, parsed
 from larder.operators.matching import keyed
-from larder.session import checkpoint, work_dir
+from larder.session import checkpoint, small_files, work_dir
 from larder.sinks.warehouse import (
     WAREHOUSE_LIMITS,
     commit,
@@ -109,10 +109,11 @@ def api_to_warehouse(spark: SparkSession, base: str, warehouse_dir: str | None =
     write_chunked_csv(nutrient_rows(kept, ("chunk",)), f"{extract}/NUTRIENTS")
     # Both tables are parsed, checked and written under the new load id first;
     # only then does one commit row make the pair visible.
-    stage_validated(read_chunk_prefix(spark, f"{extract}/FOODS", schemas.WAREHOUSE_FOOD),
-                    load_path(warehouse, "food", load_id), WAREHOUSE_LIMITS)
-    stage_validated(read_chunk_prefix(spark, f"{extract}/NUTRIENTS", schemas.WAREHOUSE_NUTRIENTS),
-                    load_path(warehouse, "nutrients", load_id))
+    with small_files(spark):
+        stage_validated(read_chunk_prefix(spark, f"{extract}/FOODS", schemas.WAREHOUSE_FOOD),
+                        load_path(warehouse, "food", load_id), WAREHOUSE_LIMITS)
+        stage_validated(read_chunk_prefix(spark, f"{extract}/NUTRIENTS", schemas.WAREHOUSE_NUTRIENTS),
+                        load_path(warehouse, "nutrients", load_id))
     commit(spark, warehouse, ["food", "nutrients"], load_id)
     return read_published(spark, warehouse, "food")
 

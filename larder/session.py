@@ -12,6 +12,9 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _READ_ROWS = "spark.sql.parquet.columnarReaderBatchSize"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_OPEN_COST = "spark.sql.files.openCostInBytes"
+_CSV_BUFFER = "spark.sql.csv.parser.inputBufferSize"
 
 
 def build_session(master: str = "local[*]", partitions: int = 8, app: str = "larder") -> SparkSession:
@@ -87,6 +90,26 @@ def open_partitions(spark: SparkSession, most: int = 8) -> Iterator[None]:
         spark.conf.set(_OPEN_FILES, before)
 
 
+@contextlib.contextmanager
+def small_files(spark: SparkSession, cost: str = "256k") -> Iterator[None]:
+    """Queries run inside read folders of very many small files.  A few tasks for each core list the folders,
+    instead of one task for each folder, and a task reads as many files as fit its partition when opening one
+    counts as reading ``cost``.  The CSV reader takes a new buffer for each file, so that one is small too.  The
+    session's own settings are restored afterwards."""
+    settings = {_LISTING_TASKS: str(4 * spark.sparkContext.defaultParallelism), _OPEN_COST: cost, _CSV_BUFFER: str(64 << 10)}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a Parquet table in the shared folder and read it back.
 

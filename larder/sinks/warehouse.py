@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder import schemas
+from larder.session import small_files
 
 # CSV dialect of the chunk extracts: a header line, quotes doubled inside
 # quoted fields, blanks kept.
@@ -135,7 +136,8 @@ def load_prefix_table(spark: SparkSession, prefix: str, schema: T.StructType, wa
     published; on failure the previous load stays the readable one.
     """
     load_id = new_load_id()
-    stage_validated(read_chunk_prefix(spark, prefix, schema), load_path(warehouse, table, load_id), max_chars)
+    with small_files(spark):
+        stage_validated(read_chunk_prefix(spark, prefix, schema), load_path(warehouse, table, load_id), max_chars)
     commit(spark, warehouse, [table], load_id)
     return read_published(spark, warehouse, table)
 

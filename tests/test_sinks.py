@@ -72,6 +72,23 @@ def test_failed_load_keeps_previous_tables(spark, scratch):
     assert [r.fdc_id for r in read_published(spark, warehouse, "food").collect()] == [1]
 
 
+def test_many_small_chunk_files_are_loaded_by_few_tasks(spark, scratch):
+    ids = range(1, 41)
+    write_chunked_csv(spark.createDataFrame([(i, f"food {i}") for i in ids], "fdc_id INT, description STRING").select(
+        "fdc_id", "description", F.format_string("FDCID_%d_%d", "fdc_id", "fdc_id").alias("chunk")), scratch + "/chunks")
+    schema = "fdc_id INT, description STRING"
+    names = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    before = [spark.conf.get(n) for n in names]
+    spark.conf.set(names[0], "4m")  # as much as opening one file counts by default
+    try:
+        loaded = load_prefix_table(spark, scratch + "/chunks", schema, scratch + "/wh", "food")
+        assert [spark.conf.get(n) for n in names[1:]] == before[1:]
+    finally:
+        spark.conf.set(names[0], before[0])
+    assert sorted(map(tuple, loaded.collect())) == [(i, f"food {i}") for i in ids]
+    assert len(loaded.inputFiles()) <= 8
+
+
 def test_two_tables_publish_together(spark, scratch):
     warehouse = scratch + "/wh"
     a = spark.createDataFrame([(1,)], "x INT")
