api_to_warehouse: parse each API body for one condition, not four

Symptom: choosing the latest usable records took more CPU than reading, sorting and writing them.
Evidence: the optimised plan held from_json and json_object_keys five times each, because every condition on the id repeats the parse.
Fix: the id is tested by a single cast to 32 bits, which is NULL for the same bodies as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1341 -> 701 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 31 -> 26 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 4010 -> 2887 s, shuffle 0.59 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.68 GB, longest task 143 -> 131 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 1 GB of input CPU 2128 -> 1473 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.12 GB, longest task 76 -> 78 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -30,8 +30,6 @@ BODY = T.StructType([
     ]))),
 ])
 
-INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
-
 
 def is_json_object(payload: str | Column) -> Column:
     """True when the text parses as a JSON object (NULL text gives False)."""
@@ -47,8 +45,8 @@ def parsed(fetches: DataFrame) -> DataFrame:
     """
     body = F.from_json("payload", BODY)
     out = fetches.withColumn("body", F.when(is_json_object("payload"), body))
-    fid = F.col("body.fdc_id")
-    usable = (F.col("status") == 200) & F.col("body").isNotNull() & fid.isNotNull() & fid.between(INT_MIN, INT_MAX)
+    # One condition on the id: Spark parses the body anew for each one that a later filter holds.
+    usable = (F.col("status") == 200) & F.col("body.fdc_id").try_cast("int").isNotNull()
     return out.withColumn("usable", F.coalesce(usable, F.lit(False)))
 
 

@@ -9,7 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from larder import schemas
 from larder.functions.keys import food_key, keep_amount
+from larder.operators.api import parsed
 from larder.operators.profile import summarize
 
 AMOUNT_SCHEMA = "fdc_id INT, name STRING, amount DOUBLE, unit_name STRING"
@@ -126,3 +128,18 @@ def test_stable_mean_does_not_depend_on_row_order(spark):
     for values in ([1.23456789e-9, 4e-13], [1e21, 3e21, 2.5], [7e14, -2e16, 0.1]):
         mean = spark.createDataFrame([(v,) for v in values], "x DOUBLE").agg(stable_mean("x")).first()[0]
         assert math.isclose(mean, math.fsum(values) / len(values), rel_tol=1e-12)
+
+
+def test_usable_bodies_hold_an_id_of_32_bits_and_are_parsed_for_one_condition(spark):
+    # Bodies made up for the test, most of them unusable on purpose.
+    bodies = {
+        '{"fdc_id": 2147483647}': True, '{"fdc_id": 2147483648}': False, '{"fdc_id": -2147483648}': True,
+        '{"fdc_id": 7, "servingSize": "many", "nutrients": 3}': True, '{"fdc_id": 99999999999999999999}': False,
+        '{"fdc_id": 1.5}': False, '{"fdc_id": "7"}': False, '{"fdc_id": null}': False, "{}": False, '[{"fdc_id": 7}]': False,
+        '{"fdc_id": 7': False, "": False, None: False}
+    rows = [(i, 1, 25, 7, None, status, body) for i, (body, status) in enumerate((b, s) for b in bodies for s in (200, 404, None))]
+    fetches = spark.createDataFrame(rows, schemas.TABLES["api_payload"])
+    got = {(r.payload, r.status): r.usable for r in parsed(fetches).collect()}
+    assert got == {(b, s): usable and s == 200 for b, usable in bodies.items() for s in (200, 404, None)}
+    plan = parsed(fetches).where("usable")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 2  # for the condition, and for the rows that meet it
