@@ -239,13 +239,19 @@ def _word_classes(numbered: DataFrame, frequent: list[bytes], own: int, endings:
 
 
 def _looked_up(numbered: DataFrame, table: DataFrame) -> DataFrame:
-    """For each part of ``numbered``: place, class and count of those of its ``words`` that are in ``table``."""
+    """For each part of ``numbered``: places, classes and counts of those of its ``words`` that are in ``table``.
+
+    They are three lists of numbers, which take less room in a shuffle than a list of rows.
+    """
     hits = numbered.select("part", F.posexplode("words").alias("at", "token")).join(table, "token")
-    return checkpoint(hits.groupBy("part").agg(F.collect_list(F.struct("at", "class", "n")).alias("found")))
+    rows = hits.groupBy("part").agg(F.collect_list(F.struct("at", "class", "n")).alias("rows"))
+    return checkpoint(rows.select("part", F.struct("rows.at", "rows.class", "rows.n").alias("found")))
 
 
 def _with_found(numbered: DataFrame, found: DataFrame) -> DataFrame:
-    return numbered.join(found, "part", "left").select("keys", "words", "ids", "found")
+    """``numbered`` beside what was found for it; of ``words``, only the endings travel, which class all others."""
+    endings = F.transform("words", lambda w: F.substring(w, -2, 2)).alias("words")
+    return numbered.select("part", "keys", endings, "ids").join(found, "part", "left").select("keys", "words", "ids", "found")
 
 
 def _read_parts(batches: Iterator[pa.RecordBatch], classes: np.ndarray, counts: np.ndarray, endings: dict[bytes, int]) -> Iterator[tuple]:
@@ -256,7 +262,7 @@ def _read_parts(batches: Iterator[pa.RecordBatch], classes: np.ndarray, counts:
             others = others.as_py()
             k, n = np.full(len(others), -1), np.zeros(len(others), np.int64)
             if found.is_valid:
-                at, k_found, n_found = (x.to_numpy(zero_copy_only=False) for x in found.values.flatten())
+                at, k_found, n_found = (x.values.to_numpy(zero_copy_only=False) for x in found.values())
                 k[at], n[at] = k_found, n_found
             for j in np.flatnonzero(k < 0).tolist():
                 k[j] = endings.get(others[j][-2:], endings[b""])

@@ -217,6 +217,19 @@ def test_rare_words_take_the_class_of_their_neighbours(spark):
         assert usual > swapped + 1
 
 
+def test_only_endings_of_words_travel_to_what_was_found_for_them(spark):
+    docs = spark.createDataFrame([(1, "the sleeping cat a"), (2, None)], "doc_id LONG, text STRING")
+    numbered = lm._numbered(docs.coalesce(1), {lm.END: 0, b"the": 1}, "doc_id", "text")
+    table = spark.createDataFrame([(bytearray(b"cat"), 5, 2)], "token BINARY, class INT, n LONG")
+    row, = lm._with_found(numbered, lm._looked_up(numbered, table)).collect()
+    whole = [bytes(w) for w in numbered.first().words]
+    assert sorted(whole) == [b"a", b"cat", b"sleeping"]
+    assert [bytes(w) for w in row.words] == [w[-2:] for w in whole]
+    assert row.found == ([whole.index(b"cat")], [5], [2])
+    nothing_found = lm._with_found(numbered, lm._looked_up(numbered, table.where("n > 2"))).first()
+    assert nothing_found.found is None and nothing_found["keys"] == [1, 2]
+
+
 def test_languages_and_quality_of_held_out_texts(spark, data_root, docs, rows, nothing):
     base = os.path.join(data_root, "sf0.01")
     truth = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "lang")
